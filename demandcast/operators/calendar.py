@@ -29,6 +29,19 @@ def org_calendar(eligible: DataFrame) -> DataFrame:
     )
 
 
+def calendar_from_origins(eligible: DataFrame, origins: DataFrame) -> DataFrame:
+    """A calendar whose origins are given (org, origin_ts) and whose last week is that of
+    the plant's latest eligible line counted from the given origin."""
+    last = eligible.groupBy("org").agg(F.max(TS).alias("last_date"))
+    return last.join(origins.select("org", "origin_ts"), "org").select(
+        "org",
+        "origin_ts",
+        F.to_date("origin_ts").alias("min_date"),
+        week_number("last_date", "origin_ts").alias("last_week"),
+        "last_date",
+    )
+
+
 def assign_week_numbers(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Week number of every line plus cleaned item code, unit ('NA' when missing) and
     level-2 category."""

@@ -21,9 +21,13 @@ from demandcast.sources import read_order_lines
 
 
 class Preparation:
-    def __init__(self, lines: DataFrame, config: ForecastConfig = DEFAULT):
+    def __init__(self, lines: DataFrame, config: ForecastConfig = DEFAULT, origins: DataFrame | None = None):
+        """``origins`` (org, origin_ts), when given, fixes each plant's week origin, as
+        when forecasting with models trained earlier; otherwise origins come from the
+        eligible lines."""
         self.lines = lines
         self.config = config
+        self.origins = origins
 
     @cached_property
     def eligibility(self) -> Eligibility:
@@ -47,7 +51,9 @@ class Preparation:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return cal.org_calendar(self.eligible)
+        if self.origins is None:
+            return cal.org_calendar(self.eligible)
+        return cal.calendar_from_origins(self.eligible, self.origins)
 
     @cached_property
     def week_lines(self) -> DataFrame:
@@ -84,29 +90,35 @@ def prepared(spark: SparkSession, tables_dir: str, config: ForecastConfig = DEFA
     return Preparation(read_order_lines(spark, tables_dir), config)
 
 
+def write_by_org(df: DataFrame, path: str) -> None:
+    """Stores ``df`` partitioned by plant, so a per-plant reader touches only its folder."""
+    df.write.mode("overwrite").partitionBy("org").parquet(path)
+
+
+def read_by_org(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Reads a table written by ``write_by_org`` with its declared schema, so plant codes
+    stay text even when they look like numbers."""
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*schema.fieldNames())
+
+
 def store_features(prep: Preparation, out_dir: str) -> tuple[str, str]:
     """Writes the feature table partitioned by plant and the plant calendar; returns
     their paths. Training and forecasting read these instead of recomputing."""
     features_path = f"{out_dir}/features"
     calendar_path = f"{out_dir}/calendar"
-    prep.features.write.mode("overwrite").partitionBy("org").parquet(features_path)
+    write_by_org(prep.features, features_path)
     prep.calendar.write.mode("overwrite").parquet(calendar_path)
     return features_path, calendar_path
 
 
-def read_stored_features(spark: SparkSession, features_path: str) -> DataFrame:
-    df = spark.read.parquet(features_path)
-    cols = [c for c in df.columns if c != "org"]
-    return df.select("org", *cols)
-
-
 def require_rows(df: DataFrame, what: str) -> None:
     """Raise a clear error when a required input is empty (a one-row probe, not a count)."""
     if df.isEmpty():
         raise ValueError(f"no {what}: nothing to prepare")
 
 
-__all__ = ["DATA_COLUMNS", "Preparation", "prepared", "read_stored_features", "require_rows", "store_features"]
+__all__ = ["DATA_COLUMNS", "Preparation", "prepared", "read_by_org", "require_rows", "store_features", "write_by_org"]
 
 
 # Jobs over the stored ``order_lines`` table. Each takes the session and the folder that
