@@ -59,14 +59,16 @@ def category_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class Trainer:
-    """Fits the per-plant model set from a prepared feature table."""
+    """Fits the per-plant model set from a feature table and its plant calendar."""
 
-    def __init__(self, spark: SparkSession, prep: Preparation, config: ForecastConfig):
+    def __init__(self, spark: SparkSession, prep, config: ForecastConfig):
+        """``prep`` is anything with ``features`` and ``calendar`` DataFrames, such as a
+        ``Preparation`` or a ``Prepared``."""
         self.spark = spark
         self.prep = prep
         self.config = config
 
-    def fit(self, set_path: str, parallelism: int = 4, on_saved=None) -> list[str]:
+    def fit(self, set_path: str, parallelism: int = 8, on_saved=None) -> list[str]:
         """Stores scalers, codes and calendar, then fits the plants not yet complete.
         Returns the plants fitted by this call."""
         spark, config = self.spark, self.config
@@ -108,6 +110,14 @@ class Trainer:
         return [r.asDict() for r in rows]
 
 
+class Prepared:
+    """A feature table and plant calendar computed elsewhere."""
+
+    def __init__(self, features: DataFrame, calendar: DataFrame):
+        self.features = features
+        self.calendar = calendar
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -132,7 +142,7 @@ def train_org_models(
     tables_dir: str,
     model_root: str | None = None,
     config: ForecastConfig = HISTORICAL,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Prepares the feature table, fits one model per plant on its observed weeks and
     stores the set keyed by plant as the current set under ``model_root``."""
@@ -176,7 +186,7 @@ def resume_org_training(
         Trainer(spark, prep, config).fit(set_path, parallelism=1, on_saved=stop_when_enough)
     except _Stop:
         pass
-    resumed = set(Trainer(spark, prep, config).fit(set_path, parallelism=4))
+    resumed = set(Trainer(spark, prep, config).fit(set_path))
     flags = spark.createDataFrame([(o,) for o in sorted(resumed)], "org string").withColumn("trained_on_resume", F.lit(True))
     summary = training_summary(spark, set_path)
     return summary.join(flags, "org", "left").select(
