@@ -70,38 +70,24 @@ def intermittency_classes(weekly: DataFrame, calendar: DataFrame, adi_cut: float
     )
 
 
-def _median_of_sorted(arr: Column) -> Column:
-    n = F.size(arr)
-    lo = F.element_at(arr, F.floor((n + 1) / 2).cast("int"))
-    hi = F.element_at(arr, (F.floor(n / 2) + 1).cast("int"))
-    return (lo + hi) / 2.0
-
-
 def robust_outliers(weekly: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Weeks whose robust z-score (distance from the series median in units of 1.4826 x
     the median absolute deviation) exceeds ``threshold``.
 
-    One shuffle groups each series' weeks (at most one entry per plant week) into an
-    array; medians are taken from the sorted array and outliers exploded back out.
+    Both medians are window aggregates over the series, which share one shuffle and one
+    sort; a series holds at most one row per plant week.
     """
-    per_series = weekly.groupBy("org", "item_code").agg(
-        F.collect_list(F.struct(F.col("week_number"), F.col(QTY).alias("q"))).alias("weeks")
-    )
-    values = F.array_sort(F.transform("weeks", lambda s: s["q"]))
-    with_median = per_series.select("org", "item_code", "weeks", _median_of_sorted(values).alias("median_qty"))
-    deviations = F.array_sort(F.transform("weeks", lambda s: F.abs(s["q"] - F.col("median_qty"))))
-    with_mad = with_median.select("*", _median_of_sorted(deviations).alias("_mad"))
-    scale = F.lit(1.4826) * F.col("_mad")
-    exploded = with_mad.filter(F.col("_mad") > 0).select(
-        "org", "item_code", "median_qty", scale.alias("_scale"), F.explode("weeks").alias("w")
-    )
-    scored = exploded.select(
+    w = Window.partitionBy("org", "item_code")
+    q = F.col(QTY)
+    with_median = weekly.select("org", "item_code", "week_number", QTY, F.median(q).over(w).alias("median_qty"))
+    with_mad = with_median.withColumn("_mad", F.median(F.abs(q - F.col("median_qty"))).over(w))
+    scored = with_mad.filter(F.col("_mad") > 0).select(
         "org",
         "item_code",
-        F.col("w.week_number").alias("week_number"),
-        F.col("w.q").alias(QTY),
+        "week_number",
+        QTY,
         "median_qty",
-        ((F.col("w.q") - F.col("median_qty")) / F.col("_scale")).alias("robust_z"),
+        ((q - F.col("median_qty")) / (F.lit(1.4826) * F.col("_mad"))).alias("robust_z"),
     )
     return scored.filter(F.abs(F.col("robust_z")) > threshold)
 
