@@ -79,8 +79,24 @@ class Preparation:
     def fills(self) -> DataFrame | None:
         if self.config.causal:
             return None
+        # Both the grid and the warm-up fills read the series table: store it once.
+        self.freeze()
         return feat.rolling_warmup_fills(self.series, self.config)
 
+    def freeze(self) -> "Preparation":
+        """Checkpoints the plant calendar and the per-series table to the shared
+        checkpoint folder, so the stages that read them several times (grid, warm-up
+        fills, training, forecast state, reports) do not recompute them from the lines.
+        Both are small: one row per plant and one row per series."""
+        if not getattr(self, "_frozen", False):
+            from demandcast.session import work_root
+
+            work_root(self.lines.sparkSession)
+            self.__dict__["calendar"] = self.calendar.checkpoint(eager=True)
+            self.__dict__["series"] = self.series.checkpoint(eager=True)
+            self._frozen = True
+        return self
+
     @cached_property
     def features(self) -> DataFrame:
         return feat.add_features(self.grid, self.config, self.fills)

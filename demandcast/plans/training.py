@@ -149,7 +149,7 @@ def train_org_models(
     root = model_root or f"{work_root(spark).rstrip('/')}/models"
     lines = read_order_lines(spark, tables_dir)
     require_rows(lines, "order lines")
-    prep = Preparation(lines, config)
+    prep = Preparation(lines, config).freeze()
     set_path = models.new_set_path(root)
     Trainer(spark, prep, config).fit(set_path, parallelism)
     models.point_current(spark, root, set_path)
@@ -173,7 +173,7 @@ def resume_org_training(
     row per plant with ``trained_on_resume``."""
     config = config or HISTORICAL.with_(max_iter=QUICK_ROUNDS)
     lines = read_order_lines(spark, tables_dir)
-    prep = Preparation(lines, config)
+    prep = Preparation(lines, config).freeze()
     set_path = models.new_set_path(f"{work_root(spark).rstrip('/')}/models")
     saved: list[str] = []
 
