@@ -198,10 +198,12 @@ def test_report_csv_header_and_folder(spark, tmp_path):
     )
     folder = write_report_csv(report, str(tmp_path), dt.datetime(2024, 6, 1, 12, 30, 5))
     assert folder.endswith("forecast_2024-06-01_12-30-05")
-    part = next(p for p in (tmp_path / "forecast_2024-06-01_12-30-05").iterdir() if p.name.endswith(".csv"))
-    text = part.read_text()
-    assert text.splitlines()[0] == "run_date,org,item_code,week_number,start_week_date,recommended_total_qty"
-    assert '"I,1 ""x"""' in text
+    parts = [p.read_text() for p in (tmp_path / "forecast_2024-06-01_12-30-05").iterdir() if p.name.endswith(".csv")]
+    parts = [t for t in parts if t]
+    assert parts and all(
+        t.splitlines()[0] == "run_date,org,item_code,week_number,start_week_date,recommended_total_qty" for t in parts
+    )
+    assert any('"I,1 ""x"""' in t for t in parts)
     back = read_report_csv(spark, folder, report.columns).collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in report.collect()]
     with pytest.raises(Exception):

@@ -73,4 +73,5 @@ def test_weekly_quantiles_within_rank_bound(spark, request, which):
             target = math.ceil(p * n)
             slack = math.ceil(0.01 * n)
             ok = [values[i - 1] for i in range(max(1, target - slack), min(n, target + slack) + 1)]
-            assert got[org][col] in ok
+            # Weekly sums may differ in the last digit with summation order.
+            assert any(math.isclose(got[org][col], v, rel_tol=1e-9) for v in ok)
