@@ -99,7 +99,8 @@ class Preparation:
 
     @cached_property
     def features(self) -> DataFrame:
-        return feat.add_features(self.grid, self.config, self.fills)
+        fills = self.fills  # stores the series table first, so the grid reads it too
+        return feat.add_features(self.grid, self.config, fills)
 
 
 def prepared(spark: SparkSession, tables_dir: str, config: ForecastConfig = DEFAULT) -> Preparation:
