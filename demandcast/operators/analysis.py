@@ -29,10 +29,11 @@ def abc_classes(weekly: DataFrame, a_share: float = 0.8, b_share: float = 0.95)
     ranked above them. The running sum is computed by range partitions, not by one task
     per plant."""
     totals = weekly.groupBy("org", "item_code").agg(F.sum(QTY).alias("total_qty"))
-    org_totals = totals.groupBy("org").agg(F.sum("total_qty").alias("_org_total"))
     ranked = positions_within_groups(
         totals, ["org"], [F.col("total_qty").desc(), F.col("item_code").asc()], sum_cols=["total_qty"]
     )
+    # Plant totals from the stored ranking, not from the lines again.
+    org_totals = ranked.groupBy("org").agg(F.sum("total_qty").alias("_org_total"))
     out = ranked.join(org_totals, "org").select(
         "org",
         "item_code",

@@ -40,7 +40,7 @@ def positive_lines(distinct_lines: DataFrame) -> DataFrame:
 
 def series_activity(positive: DataFrame, anchor: Column, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Per series (org, item_code as stored): latest positive date, positive lines in the
-    active window, in the frequency window and overall, and the eligibility verdict.
+    active window, in the frequency window and overall, and the eligibility flags.
 
     One aggregation serves both rules; it is partial on the map side, so the hot item
     is combined before the shuffle.

@@ -90,3 +90,28 @@ SELECT org, item_code, w + 1 AS week_number, p1 AS recommended_total_qty FROM s4
 UNION ALL SELECT org, item_code, w + 2, p2 FROM s4
 UNION ALL SELECT org, item_code, w + 3, p3 FROM s4
 UNION ALL SELECT org, item_code, w + 4, p4 FROM s4"""
+
+# Holdout of the last four observed weeks, scored with the four-week moving average.
+MOVING_AVERAGE_BACKTEST_ERRORS = "WITH " + WEEK_LINE_CTES + """,
+cut AS (
+  SELECT org, item_code, any_value(last_week) - 4 AS c,
+         coalesce(sum(recommended_total_qty) FILTER (WHERE week_number = last_week - 4), 0.0) AS v0,
+         coalesce(sum(recommended_total_qty) FILTER (WHERE week_number = last_week - 5), 0.0) AS v1,
+         coalesce(sum(recommended_total_qty) FILTER (WHERE week_number = last_week - 6), 0.0) AS v2,
+         coalesce(sum(recommended_total_qty) FILTER (WHERE week_number = last_week - 7), 0.0) AS v3
+  FROM grid GROUP BY org, item_code HAVING any_value(last_week) - 4 >= 1),
+s1 AS (SELECT *, (0.0 + v0 + v1 + v2 + v3) / 4 AS p1 FROM cut),
+s2 AS (SELECT *, (0.0 + p1 + v0 + v1 + v2) / 4 AS p2 FROM s1),
+s3 AS (SELECT *, (0.0 + p2 + p1 + v0 + v1) / 4 AS p3 FROM s2),
+s4 AS (SELECT *, (0.0 + p3 + p2 + p1 + v0) / 4 AS p4 FROM s3),
+f AS (
+  SELECT org, item_code, c + 1 AS week_number, 1 AS step, p1 AS p FROM s4
+  UNION ALL SELECT org, item_code, c + 2, 2, p2 FROM s4
+  UNION ALL SELECT org, item_code, c + 3, 3, p3 FROM s4
+  UNION ALL SELECT org, item_code, c + 4, 4, p4 FROM s4),
+e AS (
+  SELECT f.org, f.step, f.p, g.recommended_total_qty AS actual
+  FROM f JOIN grid g ON g.org = f.org AND g.item_code = f.item_code AND g.week_number = f.week_number)
+SELECT org, step, count(*) AS series, avg(actual) AS actual_mean, avg(abs(p - actual)) AS mae,
+       sqrt(avg((p - actual) * (p - actual))) AS rmse
+FROM e GROUP BY org, step"""
