@@ -55,15 +55,15 @@ def _mean(cols: list[Column], n: int) -> Column:
     return total / float(n)
 
 
-def feature_columns(
+def feature_exprs(
     q: Callable[[int], Column],
     week: Column,
     live_through: Column,
     live_before: Column,
     config: ForecastConfig = DEFAULT,
     warmup_fill: Callable[[int], Column] | None = None,
-) -> list[Column]:
-    """Feature expressions for the row at ``week``.
+) -> dict[str, Column]:
+    """Feature expressions for the row at ``week``, by feature name.
 
     q(k): quantity k weeks earlier (k = 0 is the row itself), null before week 1.
     live_through / live_before: 1 when the series had a non-zero week up to and
@@ -71,27 +71,40 @@ def feature_columns(
     warmup_fill(n): historical definition only, the value of rolling_avg_n on warm-up
     rows (weeks before n).
     """
-    out = [F.coalesce(q(k), F.lit(0.0)).alias(f"lag_{k}") for k in config.lags]
+    out = {f"lag_{k}": F.coalesce(q(k), F.lit(0.0)) for k in config.lags}
     for n in config.rolling_windows:
         if config.causal:
             value = F.when(week > n, _mean([q(k) for k in range(1, n + 1)], n)).otherwise(F.lit(0.0))
         else:
             fill = warmup_fill(n) if warmup_fill is not None else F.lit(0.0)
             value = F.when(week >= n, _mean([q(k) for k in range(0, n)], n)).otherwise(fill)
-        out.append(value.alias(f"rolling_avg_{n}"))
+        out[f"rolling_avg_{n}"] = value
     for n in config.rolling_windows:
         if config.causal:
             value = pct_change(q(1), q(n + 1), week - 1 - n >= 1)
         else:
             value = pct_change(q(0), q(n), week - n >= 1)
-        out.append(value.alias(f"rolling_pct_change_{n}"))
+        out[f"rolling_pct_change_{n}"] = value
     angle = F.lit(2 * math.pi) * week / F.lit(float(config.season_period))
-    out.append(F.sin(angle).alias("week_sin"))
-    out.append(F.cos(angle).alias("week_cos"))
-    out.append((live_before if config.causal else live_through).cast("int").alias("is_live"))
+    out["week_sin"] = F.sin(angle)
+    out["week_cos"] = F.cos(angle)
+    out["is_live"] = (live_before if config.causal else live_through).cast("int")
     return out
 
 
+def feature_columns(
+    q: Callable[[int], Column],
+    week: Column,
+    live_through: Column,
+    live_before: Column,
+    config: ForecastConfig = DEFAULT,
+    warmup_fill: Callable[[int], Column] | None = None,
+) -> list[Column]:
+    """``feature_exprs`` as named columns, in feature-table order."""
+    exprs = feature_exprs(q, week, live_through, live_before, config, warmup_fill)
+    return [c.alias(name) for name, c in exprs.items()]
+
+
 def series_window() -> Window:
     return Window.partitionBy("org", "item_code").orderBy("week_number")
 

@@ -11,7 +11,7 @@ import pytest
 
 from demandcast.config import DEFAULT, HISTORICAL, QTY
 from demandcast.ml import prep as mlprep
-from demandcast.ml.recursive import initial_state, linear_scorer, moving_average_scorer, recursive_forecast
+from demandcast.ml.recursive import initial_state, linear_scorer, moving_average_scorer, recursive_forecast_expr
 from demandcast.operators import calendar as cal
 from demandcast.operators import features as feat
 from demandcast.operators import repair, series
@@ -163,11 +163,11 @@ def test_training_range_and_scaler(spark):
 
 def test_recursion_feeds_back_the_clamped_value(spark):
     s = _series(spark, {"A": A, "B": B})
-    out = recursive_forecast(initial_state(s, DEFAULT), linear_scorer, DEFAULT).collect()
+    out = recursive_forecast_expr(initial_state(s, DEFAULT), linear_scorer, DEFAULT).collect()
     assert _column(out, "A", QTY) == [5, 0, 6, 0]
     assert _column(out, "B", QTY) == [0, 10, 0, 11]
     assert _column(out, "A", "week_number") == [9, 10, 11, 12]
-    ma = recursive_forecast(initial_state(_series(spark, {"C": [9, 4, 0, 8, 4]}), DEFAULT), moving_average_scorer(4), DEFAULT)
+    ma = recursive_forecast_expr(initial_state(_series(spark, {"C": [9, 4, 0, 8, 4]}), DEFAULT), moving_average_scorer(4), DEFAULT)
     assert _column(ma.collect(), "C", QTY) == [4, 4, 5, 4.25]
 
 
