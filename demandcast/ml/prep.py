@@ -90,17 +90,33 @@ def category_cardinality(codes: DataFrame) -> DataFrame:
 
 def encode(rows: DataFrame, codes: DataFrame, cardinality: DataFrame, categorical=CATEGORICAL_FEATURES) -> DataFrame:
     """Adds ``<f>_idx`` for every categorical feature: its training code, or the unseen
-    code for values the plant's training rows did not have."""
-    out = rows
+    code for values the plant's training rows did not have.
+
+    Unit and level-2 category are attributes of the series, so all three text codes are
+    looked up on the distinct series (one row each) and joined to the rows once, on the
+    series key; the live-flag codes come from a per-plant table of two values.
+    """
     card = cardinality.groupBy("org").pivot("feature", list(categorical)).agg(F.first("n_values"))
     card = card.select("org", *[F.col(c).alias(f"_n_{c}") for c in categorical])
-    out = out.join(card, "org", "left")
-    for c in categorical:
+    text = [c for c in categorical if c != "is_live"]
+    keys = rows.select("org", *text).distinct()
+    for c in text:
         table = codes.filter(F.col("feature") == c).select(
-            F.col("org").alias(f"_o_{c}"), F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")
+            "org", F.col("value").alias(c), F.col("code").alias(f"_c_{c}")
         )
-        cond = (F.col("org") == F.col(f"_o_{c}")) & (F.col(c).cast("string") == F.col(f"_v_{c}"))
-        out = out.join(table, cond, "left")
-        out = out.withColumn(f"{c}_idx", F.coalesce(F.col(f"_c_{c}"), F.col(f"_n_{c}").cast("int"), F.lit(0)).cast("double"))
-        out = out.drop(f"_o_{c}", f"_v_{c}", f"_c_{c}")
-    return out.drop(*[f"_n_{c}" for c in categorical])
+        keys = keys.join(table, ["org", c], "left")
+    keys = keys.join(card, "org", "left")
+    for c in text:
+        keys = keys.withColumn(f"{c}_idx", F.coalesce(F.col(f"_c_{c}"), F.col(f"_n_{c}").cast("int"), F.lit(0)).cast("double"))
+    series_codes = keys.select("org", *text, *[f"{c}_idx" for c in text])
+    out = rows.join(series_codes, ["org", *text], "left")
+    if "is_live" in categorical:
+        live = codes.filter(F.col("feature") == "is_live").groupBy("org").agg(
+            F.max(F.when(F.col("value") == "0", F.col("code"))).alias("_l0"),
+            F.max(F.when(F.col("value") == "1", F.col("code"))).alias("_l1"),
+        ).join(card.select("org", "_n_is_live"), "org", "right")
+        out = out.join(live, "org", "left")
+        code = F.when(F.col("is_live") == 1, F.col("_l1")).otherwise(F.col("_l0"))
+        out = out.withColumn("is_live_idx", F.coalesce(code, F.col("_n_is_live").cast("int"), F.lit(0)).cast("double"))
+        out = out.drop("_l0", "_l1", "_n_is_live")
+    return out
