@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.llm.texts import documents, map_rows, tokenizer_file, utf8
-from demandcast.llm.tokens import TokenEncoder
+from demandcast.llm.tokens import shared_encoder
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -75,7 +75,7 @@ def pack_documents(
             yield (*row, piece) if with_ids else row
 
     def rows(inputs) -> Iterator[tuple]:
-        encoder = TokenEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         end = end_id.to_bytes(4, "little")
         first = TaskContext.get().partitionId() << 32
         held, size = [], 0

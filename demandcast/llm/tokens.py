@@ -10,6 +10,7 @@ not hold) are encoded whole.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -76,3 +77,9 @@ class TokenEncoder:
         rows = iter(rows)
         while group := list(islice(rows, GROUP)):
             yield from zip(group, self.encode([r[-1].decode("utf-8", "replace") for r in group]))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> TokenEncoder:
+    """The encoder of this worker process; what it has learned serves the tasks that follow."""
+    return TokenEncoder(tokenizer_file)
