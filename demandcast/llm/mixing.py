@@ -69,7 +69,7 @@ def sampling_plan(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     documents are taken once more. ``rows`` has doc_id, source, size, key and slice."""
     slices = stored(rows.groupBy("source", "slice").agg(F.sum("size").alias("words")), "slices")
     sources = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share)
-    passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    passes = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0))
     sources = sources.withColumn("passes", passes).withColumn("budget", F.col("target") - F.col("passes") * F.col("source_size"))
     running = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before = slices.withColumn("before", F.coalesce(F.sum("words").over(running), F.lit(0)))

@@ -125,7 +125,7 @@ def _sorted_runs(inputs, length: int, buckets: int) -> Iterator[tuple]:
                 np.array([len(p) for p in places], "<u4").tobytes(), np.array([x for p in places for x in p], "<i8").tobytes(),
             )
 
-    for k1, k2, found, text in inputs:
+    for _, k1, k2, found, text in inputs:
         for place in found:
             at, back, code = place["at"], place["back"], place["code"]
             key = text[at : at + length], text[at - back : at][::-1]
@@ -179,7 +179,8 @@ def repeated_stretches(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     all_anchors = stored(map_rows(long_enough, find, "k1 long, k2 long, at long, back int, code long", batch=1 << 15), "anchors")
     again = all_anchors.groupBy("code").count().where("count > 1").select("code")
     places = all_anchors.join(again, "code").groupBy(*_KEYS).agg(F.collect_set(F.struct("at", "back", "code")).alias("found"))
-    with_text = texts.select(*_KEYS, "text").join(places.hint("shuffle_hash"), _KEYS).select(*_KEYS, "found", "text")
+    # All columns are read here so that the caller's join finds the texts already dealt out.
+    with_text = texts.join(places.hint("shuffle_hash"), _KEYS).select("doc_id", *_KEYS, "found", "text")
 
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = map_rows(with_text, lambda rows: _sorted_runs(rows, length, buckets), _RUN, batch=64)
