@@ -82,7 +82,7 @@ def sampling_plan(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     )
     # Inside the last slice, a document is taken if its middle word is within the budget.
     ends = plan.select(F.col("source").alias("of"), "last_slice", "before", "budget")
-    order = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source", "slice").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0)) + F.col("size") / 2
     cuts = (
         rows.join(ends, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("last_slice")))
