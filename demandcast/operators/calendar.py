@@ -10,15 +10,14 @@ from demandcast.config import QTY, TS
 from demandcast.functions import clean_code, clean_or_na, week_number, week_start_date
 
 
-def org_calendar(eligible: DataFrame) -> DataFrame:
+def org_calendar(eligible: DataFrame, first: str = TS, last: str = TS) -> DataFrame:
     """One row per plant: origin timestamp, its date, last observed week and last date.
 
-    A partial aggregation per plant; the result has one row per plant and joins back to
-    line-level data as a broadcast once AQE sees its size.
+    ``eligible`` holds lines, or series with their ``first`` and ``last`` dates.
     """
     return (
         eligible.groupBy("org")
-        .agg(F.min(TS).alias("origin_ts"), F.max(TS).alias("last_date"))
+        .agg(F.min(first).alias("origin_ts"), F.max(last).alias("last_date"))
         .select(
             "org",
             "origin_ts",
@@ -29,11 +28,11 @@ def org_calendar(eligible: DataFrame) -> DataFrame:
     )
 
 
-def calendar_from_origins(eligible: DataFrame, origins: DataFrame) -> DataFrame:
+def calendar_from_origins(eligible: DataFrame, origins: DataFrame, last: str = TS) -> DataFrame:
     """A calendar whose origins are given (org, origin_ts) and whose last week is that of
     the plant's latest eligible line counted from the given origin."""
-    last = eligible.groupBy("org").agg(F.max(TS).alias("last_date"))
-    return last.join(origins.select("org", "origin_ts"), "org").select(
+    latest = eligible.groupBy("org").agg(F.max(last).alias("last_date"))
+    return latest.join(origins.select("org", "origin_ts"), "org").select(
         "org",
         "origin_ts",
         F.to_date("origin_ts").alias("min_date"),
@@ -44,9 +43,13 @@ def calendar_from_origins(eligible: DataFrame, origins: DataFrame) -> DataFrame:
 
 def assign_week_numbers(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Week number of every line plus cleaned item code, unit ('NA' when missing) and
-    level-2 category."""
-    cal = calendar.select("org", "origin_ts")
-    return lines.join(cal, "org").select(
+    level-2 category, and its plant's ``last_week``.
+
+    ``calendar`` is a calendar by series (org, item_code), so that a plant's lines stay spread
+    over many tasks.
+    """
+    cal = calendar.select("org", "item_code", "origin_ts", "last_week")
+    return lines.join(cal, ["org", "item_code"]).select(
         "org",
         clean_code("item_code").alias("item_code"),
         TS,
@@ -54,6 +57,7 @@ def assign_week_numbers(lines: DataFrame, calendar: DataFrame) -> DataFrame:
         clean_or_na("uom").alias("uom"),
         clean_or_na("cn_2").alias("cn_2"),
         week_number(TS, "origin_ts").alias("week_number"),
+        "last_week",
     )
 
 

@@ -34,19 +34,18 @@ def series_attributes(week_lines: DataFrame) -> DataFrame:
 
 
 def weekly_series(week_lines: DataFrame) -> DataFrame:
-    """One row per series: ``weeks`` (map week -> total quantity), ``uom``, ``cn_2``."""
+    """One row per series: ``weeks`` (map week -> total quantity), ``uom``, ``cn_2`` and the
+    plant's ``last_week``, which every line carries."""
     weekly = week_lines.groupBy("org", "item_code", "week_number").agg(
-        F.sum(QTY).alias(QTY), F.min(_first_line_key()).alias("_first")
+        F.sum(QTY).alias(QTY), F.min(_first_line_key()).alias("_first"), F.max("last_week").alias("last_week")
     )
     return weekly.groupBy("org", "item_code").agg(
         F.map_from_entries(F.collect_list(F.struct("week_number", QTY))).alias("weeks"),
         F.min("_first").alias("_first"),
-    ).select("org", "item_code", "weeks", F.col("_first.uom").alias("uom"), F.col("_first.cn_2").alias("cn_2"))
-
-
-def series_with_calendar(series: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Adds the plant's ``last_week`` (W) to every series row."""
-    return series.join(calendar.select("org", "last_week"), "org")
+        F.max("last_week").alias("last_week"),
+    ).select(
+        "org", "item_code", "weeks", F.col("_first.uom").alias("uom"), F.col("_first.cn_2").alias("cn_2"), "last_week"
+    )
 
 
 def explode_grid(series: DataFrame, config: ForecastConfig = DEFAULT, extra=()) -> DataFrame:

@@ -51,25 +51,32 @@ class Preparation:
 
     @cached_property
     def calendar(self) -> DataFrame:
+        spans = self.eligibility.activity.filter("eligible")
         if self.origins is None:
-            return cal.org_calendar(self.eligible)
-        return cal.calendar_from_origins(self.eligible, self.origins)
+            return cal.org_calendar(spans, "first_date", "last_date")
+        return cal.calendar_from_origins(spans, self.origins, "last_date")
+
+    @cached_property
+    def series_calendar(self) -> DataFrame:
+        """The plant's calendar on each eligible series, with item codes as on the lines."""
+        keys = self.eligibility.activity.filter("eligible").select("org", "item_code")
+        return keys.join(self.calendar, "org")
 
     @cached_property
     def week_lines(self) -> DataFrame:
-        return cal.assign_week_numbers(self.repaired, self.calendar)
+        return cal.assign_week_numbers(self.repaired, self.series_calendar)
 
     @cached_property
     def weekly(self) -> DataFrame:
         """Weekly demand. Repair does not touch quantities, dates or codes, so the roll-up
         reads the eligible lines directly and skips the item-level repair."""
         plain = self.eligible.select("org", "item_code", TS, QTY, F.lit("NA").alias("uom"), F.lit("NA").alias("cn_2"))
-        return series.weekly_demand(cal.assign_week_numbers(plain, self.calendar))
+        return series.weekly_demand(cal.assign_week_numbers(plain, self.series_calendar))
 
     @cached_property
     def series(self) -> DataFrame:
         """One row per series: weeks map, uom, cn_2, last_week."""
-        return series.series_with_calendar(series.weekly_series(self.week_lines), self.calendar)
+        return series.weekly_series(self.week_lines)
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -222,7 +229,7 @@ def org_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_week_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible, repaired lines with cleaned codes and plant week numbers."""
-    return prepared(spark, tables_dir).week_lines
+    return prepared(spark, tables_dir).week_lines.drop("last_week")
 
 
 def weekly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:

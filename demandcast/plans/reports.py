@@ -11,6 +11,7 @@ from demandcast.functions import clean_code, months_before
 from demandcast.operators import analysis, dedupe, quality
 from demandcast.operators import forecast_log as flog
 from demandcast.plans.preparation import prepared
+from demandcast.session import new_work_dir
 from demandcast.sources import read_forecast_log, read_order_lines
 
 
@@ -148,3 +149,26 @@ def upsert_current_forecasts(spark: SparkSession, tables_dir: str, table_dir: st
 
     target = table_dir or new_work_dir(spark, "current-forecasts")
     return merge_current_forecasts(spark, target, read_forecast_log(spark, tables_dir))
+
+
+def series_forecast_coverage(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per plant, how many eligible series the latest logged run forecasts, and how many not.
+    The series it misses are stored as a table of ``org`` and ``item_code`` in ``out_dir``."""
+    series = prepared(spark, tables_dir).eligibility.activity.filter("eligible")
+    series = series.select("org", clean_code("item_code").alias("item_code")).distinct()
+    log = read_forecast_log(spark, tables_dir).select(
+        "org", "item_code", F.try_to_timestamp("run_date", F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("run_ts")
+    )
+    latest = log.agg(F.max("run_ts")).first()[0]
+    run_ts = F.lit(latest).cast("timestamp_ntz")
+    forecast = log.filter(F.col("run_ts") == run_ts).select("org", "item_code").distinct().withColumn("covered", F.lit(1))
+    target = f"{out_dir or new_work_dir(spark, 'coverage')}/series"
+    checked = series.join(forecast, ["org", "item_code"], "left").withColumn("covered", F.coalesce("covered", F.lit(0)))
+    checked.write.partitionBy("covered").parquet(target)
+    checked = spark.read.schema(checked.schema).parquet(target)
+    return checked.groupBy("org").agg(
+        F.first(run_ts).alias("run_ts"),
+        F.count(F.lit(1)).alias("eligible_series"),
+        F.sum("covered").cast("long").alias("covered_series"),
+        F.sum(1 - F.col("covered")).cast("long").alias("missing_series"),
+    )

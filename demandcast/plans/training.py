@@ -10,13 +10,9 @@ from demandcast.config import CATEGORICAL_FEATURES, DEFAULT, HISTORICAL, MODEL_F
 from demandcast.ml import models
 from demandcast.ml import prep as mlprep
 from demandcast.plans.preparation import Preparation, prepared, read_by_org, require_rows, store_features, write_by_org
-from demandcast.session import new_work_dir, work_root
+from demandcast.session import new_work_dir, path_exists, work_root
 from demandcast.sources import read_order_lines
 
-# Boosting rounds for quick runs (smoke checks and examples); the workload default is
-# ForecastConfig.max_iter.
-QUICK_ROUNDS = 10
-
 
 def prepare_demand_features(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, config: ForecastConfig = HISTORICAL
@@ -73,11 +69,11 @@ class Trainer:
         Returns the plants fitted by this call."""
         spark, config = self.spark, self.config
         feats_path = f"{set_path}/features"
-        if not _exists(spark, f"{set_path}/scalers"):
+        if not path_exists(spark, f"{set_path}/scalers/_SUCCESS"):
             write_by_org(self.prep.features, feats_path)
         feats = read_by_org(spark, feats_path, self.prep.features.schema)
         train = mlprep.training_rows(feats, config)
-        if not _exists(spark, f"{set_path}/scalers"):
+        if not path_exists(spark, f"{set_path}/scalers/_SUCCESS"):
             codes = mlprep.category_codes(train)
             codes.write.mode("overwrite").parquet(f"{set_path}/codes")
             self.prep.calendar.write.mode("overwrite").parquet(f"{set_path}/calendar")
@@ -88,7 +84,7 @@ class Trainer:
         encoded = mlprep.encode(mlprep.apply_scaler(train, wide, keep_week=False), codes, cards)
         train_path = f"{set_path}/training"
         design = encoded.select("org", QTY, *[f"{c}_idx" if c in CATEGORICAL_FEATURES else c for c in MODEL_FEATURES])
-        if not _exists(spark, f"{train_path}/_SUCCESS"):
+        if not path_exists(spark, f"{train_path}/_SUCCESS"):
             write_by_org(design, train_path)
         plants = self.plants(spark, set_path, train)
         return models.train_model_set(
@@ -118,13 +114,6 @@ class Prepared:
         self.calendar = calendar
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def training_summary(spark: SparkSession, set_path: str) -> DataFrame:
     """One row per trained plant: training rows, last week, origin and feature count."""
     m = models.completed_orgs(spark, set_path)
@@ -156,42 +145,4 @@ def train_org_models(
     return training_summary(spark, set_path)
 
 
-def train_org_models_quick(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``train_org_models`` with few boosting rounds, for smoke checks."""
-    return train_org_models(spark, tables_dir, config=HISTORICAL.with_(max_iter=QUICK_ROUNDS))
-
-
-class _Stop(Exception):
-    pass
-
-
-def resume_org_training(
-    spark: SparkSession, tables_dir: str, stop_after: int = 3, config: ForecastConfig | None = None
-) -> DataFrame:
-    """Training that survives a stop: the first run is stopped once ``stop_after`` plants
-    are saved; the restarted run fits only plants without a complete model. Returns one
-    row per plant with ``trained_on_resume``."""
-    config = config or HISTORICAL.with_(max_iter=QUICK_ROUNDS)
-    lines = read_order_lines(spark, tables_dir)
-    prep = Preparation(lines, config).freeze()
-    set_path = models.new_set_path(f"{work_root(spark).rstrip('/')}/models")
-    saved: list[str] = []
-
-    def stop_when_enough(org: str) -> None:
-        saved.append(org)
-        if len(saved) >= stop_after:
-            raise _Stop()
-
-    try:
-        Trainer(spark, prep, config).fit(set_path, parallelism=1, on_saved=stop_when_enough)
-    except _Stop:
-        pass
-    resumed = set(Trainer(spark, prep, config).fit(set_path))
-    flags = spark.createDataFrame([(o,) for o in sorted(resumed)], "org string").withColumn("trained_on_resume", F.lit(True))
-    summary = training_summary(spark, set_path)
-    return summary.join(flags, "org", "left").select(
-        "org", "training_rows", "last_week", F.coalesce(F.col("trained_on_resume"), F.lit(False)).alias("trained_on_resume")
-    )
-
-
-__all__ = ["DEFAULT", "QUICK_ROUNDS", "Trainer", "train_org_models", "training_rows"]
+__all__ = ["DEFAULT", "Trainer", "train_org_models", "training_rows"]

@@ -27,8 +27,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the checkpoint folder the cluster names in ``spark.checkpoint.dir``; only when
-    none is set (a local run) a fresh temporary folder is created and registered as the
-    checkpoint folder.
+    none is set in a local run, a fresh temporary folder is created and registered as the
+    checkpoint folder. A cluster without one is an error, as its machines share no such folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -36,6 +36,8 @@ def work_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="demandcast-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -44,3 +46,16 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the work root for one job's outputs."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there. Any other difficulty in reaching it is raised."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write ran to its end, in name order."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return sorted(f.getPath().getParent().toString() for f in found or ())

@@ -1,30 +1,27 @@
 """The current-forecast table: one row per plant, item and target week, newer runs
-replacing older ones. Each merge writes a new version folder and then a pointer, so a
-stopped merge leaves the previous version intact and a re-run gives the same table."""
+replacing older ones. Each merge writes a new numbered version; the latest complete one is
+the table, so a stopped merge leaves the previous version in force and a re-run gives the
+same table."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.operators.forecast_log import current_forecasts
+from demandcast.session import finished_folders
 
 _KEY = ("org", "item_code", "start_week_date")
 
 
-def _versions(spark: SparkSession, table_dir: str) -> str | None:
-    try:
-        rows = spark.read.text(f"{table_dir}/_current").collect()
-    except Exception:
-        return None
-    return rows[0][0].strip() if rows else None
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    return finished_folders(spark, f"{table_dir.rstrip('/')}/v-*")
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    version = _versions(spark, table_dir)
-    return spark.read.parquet(f"{table_dir}/{version}") if version else None
+    """The latest complete version, or None before the first merge."""
+    versions = _versions(spark, table_dir)
+    return spark.read.parquet(versions[-1]) if versions else None
 
 
 def merge_current_forecasts(spark: SparkSession, table_dir: str, log_batch: DataFrame) -> DataFrame:
@@ -44,7 +41,8 @@ def merge_current_forecasts(spark: SparkSession, table_dir: str, log_batch: Data
         F.col("_b.run_date").alias("run_date"),
         F.col("_b.recommended_total_qty").alias("recommended_total_qty"),
     )
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    out.write.parquet(f"{table_dir}/{version}")
-    spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{table_dir}/_current")
-    return spark.read.parquet(f"{table_dir}/{version}")
+    versions = _versions(spark, table_dir)
+    number = int(versions[-1].rpartition("-")[2]) + 1 if versions else 1
+    path = f"{table_dir.rstrip('/')}/v-{number:09d}"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -85,9 +85,9 @@ def test_weeks_are_168_hour_blocks_and_grid_is_gap_free(spark):
     ]
     raw = repair.with_category_levels(lines(spark, rows))
     calendar = cal.org_calendar(raw)
-    week_lines = cal.assign_week_numbers(raw, calendar)
+    week_lines = cal.assign_week_numbers(raw, raw.select("org", "item_code").distinct().join(calendar, "org"))
     assert sorted(r["week_number"] for r in week_lines.collect()) == [1, 1, 2, 5]
-    s = series.series_with_calendar(series.weekly_series(week_lines), calendar)
+    s = series.weekly_series(week_lines)
     grid = series.explode_grid(s, DEFAULT).collect()
     assert len(grid) == 18
     by_item = {}
