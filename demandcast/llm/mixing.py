@@ -91,9 +91,12 @@ def sampling_plan(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
         .groupBy(F.col("source").alias("of"))
         .agg(F.max(F.struct("key", "doc_id")).alias("last"))
     )
-    return plan.join(cuts, plan["source"].eqNullSafe(cuts["of"]), "left").select(
+    ended = plan.join(cuts, plan["source"].eqNullSafe(cuts["of"]), "left").select(
         F.col("source").alias("of_source"), "source_size", "target", "passes", "last_slice", "last"
     )
+    # Stored, its size is known before it is joined, and documents aren't shuffled by source
+    # unless there are too many sources to broadcast.
+    return stored(ended, "ended-plan")
 
 
 def _copies() -> Column:
