@@ -54,8 +54,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders matching ``pattern``, in name order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or ())
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write ran to its end, in name order."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return sorted(f.getPath().getParent().toString() for f in found or ())
+    return sorted(marker.rpartition("/")[0] for marker in folders(spark, f"{pattern}/_SUCCESS"))

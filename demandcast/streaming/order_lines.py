@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from demandcast.config import DATA_COLUMNS, QTY, TS
 from demandcast.functions import clean_code, is_positive_qty, iso_week_monday
+from demandcast.session import finished_folders, path_exists
 
 ORDER_LINE_SCHEMA = StructType(
     [
@@ -23,28 +26,36 @@ FIRST_SCHEMA = StructType(
 )
 
 
-def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Order lines arriving as Parquet files under ``source`` (a folder or glob)."""
-    reader = spark.readStream.schema(ORDER_LINE_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
+def read_line_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Order lines arriving as Parquet files under ``source`` (a folder or glob). A
+    micro-batch takes every file there is, so the files of one load are never split."""
+    return spark.readStream.schema(ORDER_LINE_SCHEMA).parquet(source)
 
 
-def first_arrival_updates(lines: DataFrame) -> DataFrame:
-    """Streaming aggregation: per distinct line, the earliest (ingested_at, source_file).
-    The state store holds one small row per line identity."""
+def new_lines(lines: DataFrame) -> DataFrame:
+    """Every distinct line once, in the micro-batch that first holds it, with its earliest
+    (ingested_at, source_file) there. The state store holds one small row per line."""
     first = F.min(F.struct(F.col("ingested_at"), F.col("source_file")))
-    return lines.groupBy(*DATA_COLUMNS).agg(first.alias("_f")).select(
-        *DATA_COLUMNS,
-        F.col("_f.ingested_at").alias("first_ingested_at"),
-        F.col("_f.source_file").alias("first_source_file"),
+    # In a stream, current_timestamp() is the start of the micro-batch: a line is new if the
+    # earliest batch that its state remembers is this one.
+    seen = lines.withColumn("_batch_time", F.current_timestamp()).groupBy(*DATA_COLUMNS)
+    return (
+        seen.agg(first.alias("_f"), F.min("_batch_time").alias("_first_batch"))
+        .filter(F.col("_first_batch") == F.current_timestamp())
+        .select(
+            *DATA_COLUMNS,
+            F.col("_f.ingested_at").alias("first_ingested_at"),
+            F.col("_f.source_file").alias("first_source_file"),
+        )
     )
 
 
 def _batch_writer(out_dir: str):
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        target = f"{out_dir}/batch={batch_id}"
+        # A batch replayed after a stop has the same rows; views may have read them already.
+        if not path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+            df.write.mode("overwrite").parquet(target)
 
     return write
 
@@ -82,37 +93,29 @@ def on_time(first_ingested_at: Column, day: Column, days: int = 8) -> Column:
 class OrderLineStreams:
     """The order-line streams of one source folder, with their state under ``state_dir``.
 
-    Run ``first_arrivals`` first; the views read its output as a stream. Each ``run_*``
-    processes everything available and returns; calling it again later continues from
-    the saved progress.
+    Loads arrive in the order of their load times, each with all its files at once; the
+    files of a load may be in any order. Run ``run_first_arrivals`` first; the views read
+    its output as a stream. Each ``run_*`` processes everything available and returns;
+    calling it again later continues from the saved progress.
     """
 
-    def __init__(self, spark: SparkSession, source: str, state_dir: str, files_per_trigger: int | None = 1):
+    def __init__(self, spark: SparkSession, source: str, state_dir: str):
         self.spark = spark
         self.source = source
         self.state = state_dir.rstrip("/")
-        self.files_per_trigger = files_per_trigger
 
     # Distinct lines with their first arrival.
     def run_first_arrivals(self) -> None:
-        lines = read_line_stream(self.spark, self.source, self.files_per_trigger)
-        _run(first_arrival_updates(lines), f"{self.state}/first", f"{self.state}/_ckpt/first", "update")
+        lines = read_line_stream(self.spark, self.source)
+        _run(new_lines(lines), f"{self.state}/first", f"{self.state}/_ckpt/first", "update")
 
     def first_arrivals(self) -> DataFrame:
-        """Final table: one row per distinct line with its first arrival."""
-        stored = self.spark.read.parquet(f"{self.state}/first").drop("batch")
-        best = F.min(F.struct(F.col("first_ingested_at"), F.col("first_source_file")))
-        return stored.groupBy(*DATA_COLUMNS).agg(best.alias("_f")).select(
-            *DATA_COLUMNS,
-            F.col("_f.first_ingested_at").alias("first_ingested_at"),
-            F.col("_f.first_source_file").alias("first_source_file"),
-        )
+        """One row per distinct line with its first arrival, as emitted."""
+        return self.spark.read.schema(FIRST_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.state}/first")
 
     def _distinct_lines(self) -> DataFrame:
-        # Each identity's first emission already carries its exact first arrival, and
-        # later emissions repeat it, so keeping any one copy is exact.
-        stream = self.spark.readStream.schema(FIRST_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.state}/first")
-        return stream.dropDuplicates(list(DATA_COLUMNS))
+        stream = self.spark.readStream.schema(FIRST_SCHEMA)
+        return stream.option("recursiveFileLookup", "true").parquet(f"{self.state}/first")
 
     # Continuous views.
     def run_calendar_week_demand(self) -> None:
@@ -151,10 +154,34 @@ class OrderLineStreams:
             F.coalesce(F.sum(F.when(timely, F.col(QTY))), F.lit(0.0)).alias("on_time_qty"),
             F.count_if(timely).alias("on_time_lines"),
             F.count_if(~timely).alias("late_lines"),
+            F.max("first_ingested_at").alias("last_arrival"),
         )
         _run(agg, f"{self.state}/daily", f"{self.state}/_ckpt/daily", "update")
+        self._emit_closed_days(close_after_days)
+
+    def _emit_closed_days(self, close_after_days: int) -> None:
+        """Append the on-time totals of days that closed since the last call. The clock is the
+        latest first arrival; a line that comes later can't be on time for those days."""
+        totals = self._running_days()
+        clock = totals.agg(F.max("last_arrival").alias("clock"))
+        totals = totals.select("org", "day", "on_time_qty", "on_time_lines")
+        closed = totals.join(F.broadcast(clock), ~on_time(F.col("clock"), F.col("day"), close_after_days)).drop("clock")
+        emitted = self.closed_days()
+        if emitted is not None:
+            closed = closed.join(emitted.select("org", "day"), ["org", "day"], "left_anti")
+        closed.write.parquet(f"{self.state}/closed/run-{uuid.uuid4().hex[:12]}")
+
+    def closed_days(self) -> DataFrame | None:
+        """On-time totals of every closed day, each emitted once and final; None before the
+        first run. A day whose lines all came late appears once its first line is there."""
+        runs = finished_folders(self.spark, f"{self.state}/closed/run-*")
+        return self.spark.read.parquet(*runs) if runs else None
+
+    def _running_days(self) -> DataFrame:
+        values = ["on_time_qty", "on_time_lines", "late_lines", "last_arrival"]
+        return _latest(self.spark, f"{self.state}/daily", ["org", "day"], values)
 
     def daily_totals(self) -> DataFrame:
-        """Per plant and day: on-time quantity and lines, and lines that came after the
-        day closed (they never change the on-time figures)."""
-        return _latest(self.spark, f"{self.state}/daily", ["org", "day"], ["on_time_qty", "on_time_lines", "late_lines"])
+        """Per plant and day, open days included: on-time quantity and lines, and lines that
+        came after the day closed (they never change the on-time figures)."""
+        return self._running_days().drop("last_arrival")
