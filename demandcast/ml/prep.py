@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import CATEGORICAL_FEATURES, DEFAULT, NUMERIC_FEATURES, ForecastConfig
+from demandcast.operators.lookup import lookup_table
 from demandcast.operators.ordered import positions_within_groups
 
 ZERO_STD = 1e-12
@@ -17,7 +18,7 @@ def training_rows(features: DataFrame, config: ForecastConfig = DEFAULT, train_w
     latest k of them."""
     k = train_window if train_window is not None else config.train_window
     bounds = features.groupBy("org").agg((F.max("week_number") - config.horizon + 1).alias("_cut"))
-    rows = features.join(bounds, "org").filter(F.col("week_number") < F.col("_cut"))
+    rows = features.join(lookup_table(bounds), "org").filter(F.col("week_number") < F.col("_cut"))
     if k:
         rows = rows.filter(F.col("week_number") >= F.col("_cut") - k)
     return rows.drop("_cut")
@@ -54,7 +55,7 @@ def scaler_stats_long(wide: DataFrame, numeric=NUMERIC_FEATURES) -> DataFrame:
 def apply_scaler(rows: DataFrame, wide: DataFrame, numeric=NUMERIC_FEATURES, keep_week: bool = True) -> DataFrame:
     """(x - mean) / scale per plant. ``week_number`` keeps its value and its scaled
     value goes to ``week_number_scaled`` when ``keep_week``."""
-    joined = rows.join(wide, "org")
+    joined = rows.join(lookup_table(wide), "org")
     out = []
     for c in rows.columns:
         if c in numeric and not (keep_week and c == "week_number"):
@@ -97,7 +98,7 @@ def encode(rows: DataFrame, codes: DataFrame, cardinality: DataFrame, categorica
     series key; the live-flag codes come from a per-plant table of two values.
     """
     card = cardinality.groupBy("org").pivot("feature", list(categorical)).agg(F.first("n_values"))
-    card = card.select("org", *[F.col(c).alias(f"_n_{c}") for c in categorical])
+    card = lookup_table(card.select("org", *[F.col(c).alias(f"_n_{c}") for c in categorical]))
     text = [c for c in categorical if c != "is_live"]
     keys = rows.select("org", *text).distinct()
     for c in text:
@@ -115,7 +116,7 @@ def encode(rows: DataFrame, codes: DataFrame, cardinality: DataFrame, categorica
             F.max(F.when(F.col("value") == "0", F.col("code"))).alias("_l0"),
             F.max(F.when(F.col("value") == "1", F.col("code"))).alias("_l1"),
         ).join(card.select("org", "_n_is_live"), "org", "right")
-        out = out.join(live, "org", "left")
+        out = out.join(lookup_table(live), "org", "left")
         code = F.when(F.col("is_live") == 1, F.col("_l1")).otherwise(F.col("_l0"))
         out = out.withColumn("is_live_idx", F.coalesce(code, F.col("_n_is_live").cast("int"), F.lit(0)).cast("double"))
         out = out.drop("_l0", "_l1", "_n_is_live")

@@ -10,7 +10,7 @@ from demandcast.config import CATEGORICAL_FEATURES, DEFAULT, HISTORICAL, MODEL_F
 from demandcast.ml import models
 from demandcast.ml import prep as mlprep
 from demandcast.plans.preparation import Preparation, prepared, read_by_org, require_rows, store_features, write_by_org
-from demandcast.session import new_work_dir, path_exists, work_root
+from demandcast.session import new_work_dir, path_exists
 from demandcast.sources import read_order_lines
 
 
@@ -134,8 +134,9 @@ def train_org_models(
     parallelism: int = 8,
 ) -> DataFrame:
     """Prepares the feature table, fits one model per plant on its observed weeks and
-    stores the set keyed by plant as the current set under ``model_root``."""
-    root = model_root or f"{work_root(spark).rstrip('/')}/models"
+    stores the set keyed by plant as the current set under ``model_root``, where later
+    sessions find it."""
+    root = model_root or models.default_root(spark)
     lines = read_order_lines(spark, tables_dir)
     require_rows(lines, "order lines")
     prep = Preparation(lines, config).freeze()

@@ -43,6 +43,12 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder for what later sessions read. Every session has a checkpoint folder
+    of its own; this is the folder that holds them all."""
+    return work_root(spark).rstrip("/").rpartition("/")[0]
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the work root for one job's outputs."""
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
