@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import TS
-from demandcast.functions import category_levels
+from demandcast.functions import category_levels, clean_code
 
 REPAIRED_COLUMNS = ("cn_4", "cn_2", "description")
 
@@ -57,3 +57,30 @@ def repair_attributes(lines: DataFrame, columns=REPAIRED_COLUMNS) -> DataFrame:
         for c in lines.columns
     ]
     return joined.select(*out)
+
+
+def restore_leading_zeros(lines: DataFrame) -> DataFrame:
+    """Give numeric item codes back the leading zeros that other lines of the item still have.
+
+    Codes that differ only in leading zeros are one item, at whatever plant. A shorter code
+    becomes the item's longest one; every other code stays as stored. ``original_item_code``
+    keeps the code as it was. Only items written with several lengths are looked up, and
+    lines without a numeric code are not shuffled.
+    """
+    code = clean_code("item_code")
+    numeric = F.coalesce(code.rlike("^[0-9]+$"), F.lit(False))
+    digits = F.regexp_replace(code, "^0+", "")
+    length = F.length(code)
+    full = (
+        lines.where(numeric)
+        .groupBy(digits.alias("_digits"))
+        .agg(F.max(length).alias("_length"), F.min(length).alias("_shortest"))
+        .where("_shortest < _length")
+        .select("_digits", "_length")
+    )
+    columns = [c for c in lines.columns if c != "item_code"]
+    found = lines.where(numeric).withColumn("_digits", digits).join(full, "_digits", "left")
+    restored = F.when(length < F.col("_length"), F.lpad(code, F.col("_length"), F.lit("0"))).otherwise(F.col("item_code"))
+    numbered = found.select(*columns, restored.alias("item_code"), F.col("item_code").alias("original_item_code"))
+    others = lines.where(~numeric).withColumn("original_item_code", F.col("item_code"))
+    return others.unionByName(numbered)

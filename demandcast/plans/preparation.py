@@ -172,6 +172,11 @@ def split_category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.with_category_levels(read_order_lines(spark, tables_dir))
 
 
+def restore_leading_zeros(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line with the leading zeros of its item code restored."""
+    return repair.restore_leading_zeros(read_order_lines(spark, tables_dir).select(*DATA_COLUMNS))
+
+
 def clean_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and cleaned item code, unit and level-2 category of every order line."""
     from demandcast.functions import category_level, clean_code, clean_or_na

@@ -279,3 +279,14 @@ ROLLING_MEAN_FEATURES = _subset("rolling_avg_2, rolling_avg_4, rolling_avg_8")
 PCT_CHANGE_FEATURES = _subset("rolling_pct_change_2, rolling_pct_change_4, rolling_pct_change_8")
 IS_LIVE_FLAG = _subset("is_live")
 SEASONALITY_FEATURES = _subset("week_sin, week_cos")
+
+RESTORE_LEADING_ZEROS = f"""
+WITH c AS (SELECT *, {clean('item_code')} AS code FROM order_lines),
+full_codes AS (
+  SELECT ltrim(code, '0') AS digits, max(length(code)) AS n
+  FROM c WHERE regexp_full_match(code, '[0-9]+') GROUP BY ALL)
+SELECT org, CASE WHEN length(code) < n THEN lpad(code, n::INTEGER, '0') ELSE item_code END AS item_code,
+       collection_date, recommended_total_qty, category_name, description, uom, run_period, run_no,
+       item_code AS original_item_code
+FROM c LEFT JOIN full_codes ON regexp_full_match(code, '[0-9]+') AND digits = ltrim(code, '0')
+"""

@@ -172,3 +172,9 @@ def series_forecast_coverage(spark: SparkSession, tables_dir: str, out_dir: str
         F.sum("covered").cast("long").alias("covered_series"),
         F.sum(1 - F.col("covered")).cast("long").alias("missing_series"),
     )
+
+
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest run's forecasts with the range that past errors of their series suggest."""
+    e = prepared(spark, tables_dir).eligibility
+    return flog.intervals(read_forecast_log(spark, tables_dir), e.positive, e.anchor)

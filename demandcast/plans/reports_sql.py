@@ -245,3 +245,23 @@ FROM p
 WHERE run_ts IS NOT NULL AND week IS NOT NULL AND d IS NOT NULL AND q IS NOT NULL AND NOT isnan(q)
   AND q >= 0 AND NOT isinf(q)
 """
+
+FORECAST_INTERVALS = f"""
+WITH {ELIGIBILITY_CTES.strip()},
+typed AS ({TYPED_FORECAST_LOG.strip()}),
+f AS (SELECT run_date, org, item_code, start_week_date, max(recommended_total_qty) AS q FROM typed GROUP BY ALL),
+latest AS (SELECT max(run_date) AS run FROM f),
+scored AS (
+  SELECT f.run_date, f.org, f.item_code, f.start_week_date, coalesce(sum(p.recommended_total_qty), 0.0) - any_value(f.q) AS error
+  FROM f CROSS JOIN latest CROSS JOIN anchor a LEFT JOIN positive p
+    ON p.org = f.org AND {clean('p.item_code')} = f.item_code
+   AND p.collection_date >= f.start_week_date AND p.collection_date < f.start_week_date + INTERVAL 7 DAY
+  WHERE f.run_date < latest.run AND f.start_week_date + INTERVAL 7 DAY <= a.anchor
+  GROUP BY ALL),
+e AS (SELECT org, item_code, count(*) AS n, quantile_cont(error, 0.1) AS lo, quantile_cont(error, 0.9) AS hi FROM scored GROUP BY ALL)
+SELECT f.org, f.item_code, f.start_week_date, f.q AS forecast_qty, coalesce(n, 0) AS past_errors,
+       CASE WHEN lo IS NOT NULL THEN greatest(f.q + lo, 0.0) END AS lower_qty,
+       CASE WHEN hi IS NOT NULL THEN greatest(f.q + hi, 0.0) END AS upper_qty
+FROM f JOIN latest ON f.run_date = latest.run
+LEFT JOIN e ON e.org IS NOT DISTINCT FROM f.org AND e.item_code IS NOT DISTINCT FROM f.item_code
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("positive_order_lines", S.POSITIVE_ORDER_LINES),
     ("split_category_levels", S.SPLIT_CATEGORY_LEVELS),
     ("clean_codes", S.CLEAN_CODES),
+    ("restore_leading_zeros", S.RESTORE_LEADING_ZEROS),
     ("active_series", S.ACTIVE_SERIES),
     ("series_order_frequency", S.SERIES_ORDER_FREQUENCY),
     ("eligible_order_lines", S.ELIGIBLE_ORDER_LINES),

@@ -27,6 +27,7 @@ CASES = [
     ("forecast_revisions", S.FORECAST_REVISIONS),
     ("upsert_current_forecasts", S.UPSERT_CURRENT_FORECASTS),
     ("forecast_accuracy_vs_actuals", S.FORECAST_ACCURACY_VS_ACTUALS),
+    ("forecast_intervals", S.FORECAST_INTERVALS),
     ("typed_forecast_log", S.TYPED_FORECAST_LOG),
 ]
 
