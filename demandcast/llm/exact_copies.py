@@ -13,10 +13,10 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.texts import WHITE_SPACE, documents, map_rows, stored, utf8
+from demandcast.llm.texts import ROW_ID, WHITE_SPACE, documents, map_rows, stored, utf8, with_row_ids, without_rows
 
 MEAN_CHUNK_BITS = 11
 MIN_CHUNK, MAX_CHUNK = 512, 16384
@@ -70,40 +70,50 @@ def verified_digest_size(docs: DataFrame, size: int = DIGEST_BYTES) -> int:
         size *= 2
 
 
-def find_copies(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
-    """For every row: the document kept of those with the same text, how many there are, and
-    the digest of the text without white space.
-
-    The longest original stays, then the one with the smallest id (null first). Null texts are
-    empty, and all empty texts are equal. Rows that repeat a doc_id count one by one and share
-    its verdict. An empty table gives an empty result.
-    """
+def group_copies(docs: DataFrame, row_id: Column, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
+    """For every row, known by a unique ``row_id``: the row kept of those with the same text
+    (``first``, with its doc_id), how many there are, and the digest of the text."""
     size = verified_digest_size(docs, digest_bytes)
 
     def rows(inputs) -> Iterator[tuple]:
-        for doc_id, length, text in inputs:
+        for row, doc_id, length, text in inputs:
             packed = text.translate(None, WHITE_SPACE)
             recipe = b"".join([_identifier(c, size) for c in chunks(packed)])
-            yield doc_id, length, recipe, hashlib.sha256(packed).hexdigest()
+            yield row, doc_id, length, recipe, hashlib.sha256(packed).hexdigest()
 
     length = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("length")
     recipes = stored(
-        map_rows(docs.select("doc_id", length, utf8()), rows, "doc_id long, length long, recipe binary, text_sha256 string"),
+        map_rows(
+            docs.select(row_id.alias("row_id"), "doc_id", length, utf8()),
+            rows,
+            "row_id long, doc_id long, length long, recipe binary, text_sha256 string",
+        ),
         "recipes",
     )
     groups = recipes.groupBy("recipe").agg(
-        F.count(F.lit(1)).alias("group_size"), F.min(F.struct(-F.col("length"), F.col("doc_id"))).alias("first")
+        F.count(F.lit(1)).alias("group_size"), F.min(F.struct(-F.col("length"), F.col("doc_id"), F.col("row_id"))).alias("first")
     )
+    return recipes.join(groups, "recipe")
+
+
+def find_copies(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
+    """For every row: the document kept of those with the same text, how many there are, and
+    the digest of the text without white space.
+
+    The longest original stays, then the one with the smallest id (null first). Null texts are
+    empty, and all empty texts are equal. Rows that repeat a doc_id count one by one and share
+    its verdict. An empty table gives an empty result.
+    """
     keep = F.col("first.doc_id")
-    return recipes.join(groups, "recipe").select(
+    return group_copies(docs, F.monotonically_increasing_id(), digest_bytes).select(
         "doc_id", keep.alias("keep_id"), "group_size", F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256"
     )
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One document of each text, with all its columns."""
-    dropped = find_copies(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """One row of each text, with all its columns, also if several have the doc_id that is kept."""
+    rows = with_row_ids(docs)
+    return without_rows(rows, group_copies(rows, F.col(ROW_ID)).where("row_id != first.row_id").select("row_id"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

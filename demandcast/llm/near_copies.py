@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components
 from demandcast.llm.fingerprints import shingle_hashes, simhash
-from demandcast.llm.texts import documents, map_rows, stored, utf8
+from demandcast.llm.texts import ROW_ID, documents, map_rows, stored, utf8, with_row_ids, without_rows
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -57,35 +57,43 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segmen
     return balls.join(table, (F.col("ball_key") == F.col("filed_key")) & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
-def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Fingerprint and component of every row; a component is named by its smallest doc_id.
-
-    A text without words (or null) has fingerprint zero and is linked like any other. Rows
-    with equal fingerprints are one node of the graph, however many they are. A null doc_id
-    never names a component that has another one. An empty table gives an empty result.
-    """
+def group_near_copies(docs: DataFrame, row_id: Column, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Fingerprint of every row, known by a unique ``row_id``, and the first row of its
+    component: that with the smallest doc_id, null last."""
 
     def rows(inputs) -> Iterator[tuple]:
-        for doc_id, text in inputs:
+        for row, doc_id, text in inputs:
             value = simhash(shingle_hashes(text, shingle_words))
-            yield doc_id, value - (1 << 64) if value >> 63 else value, f"{value:016x}"
+            yield row, doc_id, value - (1 << 64) if value >> 63 else value, f"{value:016x}"
 
-    prints = stored(map_rows(docs.select("doc_id", utf8()), rows, "doc_id long, bits long, fingerprint string"), "fingerprints")
-    nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("smallest")), "nodes")
+    texts = docs.select(row_id.alias("row_id"), "doc_id", utf8())
+    prints = stored(map_rows(texts, rows, "row_id long, doc_id long, bits long, fingerprint string"), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("row_id"))
+    nodes = stored(prints.groupBy("bits").agg(F.min(order).alias("smallest")), "nodes")
     roots = connected_components(near_pairs(nodes.select("bits"), max_distance))
     rooted = nodes.join(roots, nodes["bits"] == roots["node"], "left").select(
         "bits", "smallest", F.coalesce("root", "bits").alias("root")
     )
-    named = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    components = rooted.select("bits", "root").join(named, "root").select("bits", "component_id")
-    return prints.join(components, "bits").select("doc_id", "fingerprint", "component_id")
+    named = rooted.groupBy("root").agg(F.min("smallest").alias("first"))
+    components = rooted.select("bits", "root").join(named, "root").select("bits", "first")
+    return prints.join(components, "bits")
+
+
+def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Fingerprint and component of every row; a component is named by its smallest doc_id.
+
+    A text without words (or null) has fingerprint zero and is linked like any other. Rows
+    with equal fingerprints are one node of the graph, however many they are. A null doc_id
+    never names a component that has another one. An empty table gives an empty result.
+    """
+    groups = group_near_copies(docs, F.monotonically_increasing_id(), shingle_words, max_distance)
+    return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of every component, with all its columns."""
-    groups = near_copy_groups(docs)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """One row of every component, with all its columns: that with the smallest doc_id, null last."""
+    rows = with_row_ids(docs)
+    return without_rows(rows, group_near_copies(rows, F.col(ROW_ID)).where("row_id != first.row_id").select("row_id"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

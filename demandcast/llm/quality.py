@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.texts import WHITE_SPACE, documents, map_rows, stored, utf8
+from demandcast.llm.texts import ROW_ID, WHITE_SPACE, documents, map_rows, stored, utf8, with_row_ids, without_rows
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
@@ -114,9 +114,11 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that pass, with all their columns."""
-    rejected = judge_documents(docs, host).where("not kept").select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    """The documents that pass, with all their columns. Each row is judged by its own text,
+    whatever other rows have its doc_id."""
+    rows = with_row_ids(docs)
+    judged = judge_documents(rows.withColumn("doc_id", F.col(ROW_ID)), host)
+    return without_rows(rows, judged.where("not kept").select("doc_id"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

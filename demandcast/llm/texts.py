@@ -14,6 +14,7 @@ from demandcast.session import new_work_dir
 # The six white-space characters that separate words; ``bytes.split()`` without an
 # argument splits at exactly these.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
+ROW_ID = "_row_id"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,5 +75,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """The rows with a unique ROW_ID. They are stored with it, so that a row has the same one
+    each time it is read; a doc_id may be missing or repeated."""
+    return stored(docs.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered")
+
+
+def without_rows(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows of ``with_row_ids`` but those whose ids are in the only column of ``dropped``, as
+    they were before they were numbered."""
+    return numbered.join(dropped.toDF("dropped_id"), F.col(ROW_ID) == F.col("dropped_id"), "left_anti").drop(ROW_ID)
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -127,6 +127,25 @@ def test_bad_host_is_rejected_as_a_whole(spark):
     assert sorted(r.doc_id for r in found) == list(range(100, 400))
 
 
+def test_rows_are_kept_by_row_not_by_doc_id(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(f"{rng.getrandbits(40):x}" for _ in range(80)) for _ in range(4))
+    near = a.rsplit(" ", 1)[0] + " end"
+    rows = [(None, a), (None, "short"), (None, b), (7, c), (7, "short too"), (7, d), (8, d)]
+    good = quality.keep_good_documents(spark.createDataFrame([(i, t, None, f"s{n}", None) for n, (i, t) in enumerate(rows * 3)], SCHEMA))
+    assert Counter((r.doc_id, r.text) for r in good.collect()) == Counter([r for r in rows if "short" not in r[1]] * 3)
+    once = exact_copies.drop_copies(good)
+    assert Counter((r.doc_id, r.text) for r in once.collect()) == Counter([(None, a), (None, b), (7, c), (7, d)])
+    assert fingerprint_distance(a, near) <= near_copies.MAX_DISTANCE
+    again = spark.createDataFrame([(None, a), (None, near), (None, a), (None, b), (7, c), (7, c), (None, c), (7, d)], "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in near_copies.drop_near_copies(again).collect())
+    assert kept.total() == 4 and kept[None, a] + kept[None, near] == 1 and kept[None, b] == kept[7, c] == kept[7, d] == 1
+
+
+def fingerprint_distance(a, b):
+    return (simhash(shingle_hashes(a.encode(), 4)) ^ simhash(shingle_hashes(b.encode(), 4))).bit_count()
+
+
 def test_mixture_meets_targets(spark, docs, empty):
     rng = random.Random(3)
     rows = [(i, _text(rng, rng.randrange(5, 60)), None, rng.choice(["a", "a", "a", "b", "c", None]), None) for i in range(3000)]
