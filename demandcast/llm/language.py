@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.texts import documents, map_rows, utf8
 
-# The sample that dictionaries are made of: so many documents per language, none longer.
+# The sample that dictionaries are made of: so many documents per language, and so much of each.
 SAMPLE_DOCUMENTS = 48
 SAMPLE_CHARACTERS = 8192
 DICTIONARY_BYTES = 1 << 16
@@ -34,13 +34,18 @@ _LETTERS_ONLY = bytes(b if b >= 0x80 or chr(b).islower() else b + 32 if chr(b).i
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
-    """Raw dictionaries by language from a bounded sample of ``doc_id``, ``text`` and ``lang``."""
-    usable = labelled.where(F.length("text").between(1, SAMPLE_CHARACTERS) & F.col("lang").isNotNull())
+    """Raw dictionaries by language from a bounded sample of ``doc_id``, ``text`` and ``lang``.
+
+    Of longer documents the middle is taken, as front matter says little about the language.
+    """
+    usable = labelled.where((F.length("text") > 0) & F.col("lang").isNotNull())
+    start = F.greatest(F.lit(0), F.floor((F.length("text") - SAMPLE_CHARACTERS) / 2)).cast("int") + 1
+    excerpt = F.substring("text", start, SAMPLE_CHARACTERS).cast("binary").alias("text")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCUMENTS)
     ids = [r.doc_id for r in chosen.collect()]
     texts = defaultdict(list)
-    for r in usable.where(F.col("doc_id").isin(ids)).select("doc_id", "lang", utf8()).collect():
+    for r in usable.where(F.col("doc_id").isin(ids)).select("doc_id", "lang", excerpt).collect():
         texts[r.lang].append((r.doc_id, bytes(r.text)))
     return {lang: b" ".join(w for _, t in sorted(found) for w in t.translate(_LETTERS_ONLY).split())[-DICTIONARY_BYTES:] for lang, found in sorted(texts.items())}
 

@@ -244,6 +244,18 @@ def test_language_accuracy_on_held_out_documents(spark, docs, empty):
     assert {r.lang_pred for r in language.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_language_of_long_documents_only_is_learned(spark):
+    rng = random.Random(4)
+    other = [w[::-1] + "o" for w in WORDS]
+    rows = [(i, _text(rng, 100), "xx") for i in range(10)]
+    rows += [(10 + i, " ".join(rng.choices(other, k=4000)), "yy") for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert min(len(t) for _, t, lang in rows if lang == "yy") > language.SAMPLE_CHARACTERS
+    dictionaries = language.learn_dictionaries(table)
+    assert len(dictionaries["yy"]) <= 4 * language.SAMPLE_CHARACTERS + 3
+    assert {r.doc_id: r.lang_pred for r in language.identify_languages(table, table).collect()} == {i: lang for i, _, lang in rows}
+
+
 def test_scores_follow_word_counts(spark, docs, rows, empty):
     import math
 
