@@ -283,6 +283,33 @@ def test_personal_data(spark, empty):
     assert redaction.find_personal_data(empty).count() == 0
 
 
+def test_numbers_in_lists_are_proposed():
+    numbers = ["202 555 0143", "(202) 555-0199", "4111 1111 1111 1111", "10 0 0 7"]  # made up
+    for text in (", ".join(numbers), "12 / 7, " * 40 + ", ".join(numbers) + ", 3.50" * 40):
+        found = {(personal_spans.KINDS[k], text[a:b]) for k, a, b in personal_spans.candidates(text)}
+        assert {("phone", numbers[0]), ("phone", numbers[1]), ("card", numbers[2]), ("ip", numbers[3])} <= found
+    long_list = "1 " * 20000
+    assert sum(1 for _ in personal_spans.candidates(long_list)) < 20 * 20000
+
+
+def test_candidates_are_told_from_standard_spans():
+    text = "call +1 202 555 0143 or 202 555 0199"  # made up
+    stands = personal_spans.standing(text, personal_spans.base_spans(text))
+    found = {text[a:b]: stands(k, a, b) for k, a, b in personal_spans.candidates(text) if k == 3}
+    assert found["1 202 555 0143"] and found["202 555 0143"] and found["555 0143"] is None
+    assert found["202 555 0199"] is False
+
+
+def test_likeliest_of_overlapping_spans_stay():
+    rng = random.Random(6)
+    spans = [{"kind": 3, "start": a, "stop": a + rng.randrange(1, 30), "p": rng.random()} for a in rng.choices(range(900), k=300)]
+    kept = []
+    for s in sorted(spans, key=lambda s: (-s["p"], s["start"], s["stop"])):
+        if all(s["stop"] <= a or b <= s["start"] for _, a, b in kept):
+            kept.append((3, s["start"], s["stop"]))
+    assert sorted(redaction.without_overlaps(spans)) == sorted(kept)
+
+
 def test_thresholds_need_precision():
     rows = [(0.9 - i / 1000, 1.0) for i in range(50)] + [(0.5, 0.0)] * 50
     assert redaction.lowest_threshold(rows) == pytest.approx(0.851)
