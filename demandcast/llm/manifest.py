@@ -147,9 +147,12 @@ def _any_number_of_rows(spark: SparkSession):
 
 
 def climb(manifest: Manifest, max_broadcast: int = MAX_BROADCAST_RUNS) -> DataFrame:
-    """One row for each leaf and level: ``step``, the siblings passed there and the digest so
-    far. The lower levels, with many runs, are climbed first; few leaves meet in each of those.
-    The upper ones, where all leaves of a source meet, are then looked up in every task."""
+    """One row for each leaf and level: ``step``, the siblings passed there and, at the root, the
+    digest that arrives.
+
+    The lower levels, with many runs, are climbed first; few leaves meet in each of those. The
+    upper ones, where all leaves of a source meet, are then looked up in every task.
+    """
     spark = manifest.leaves.sparkSession
     split = len(manifest.levels)
     while split and sum(manifest.levels[split - 1 :]) <= max_broadcast:
@@ -165,7 +168,8 @@ def climb(manifest: Manifest, max_broadcast: int = MAX_BROADCAST_RUNS) -> DataFr
             steps = stored(spark.sql(CLIMB, start=start, runs=lower), "climb-lower")
             climbed, start = [steps.where(F.col("level") < split)], steps.where(F.col("level") >= split)
         climbed.append(stored(spark.sql(CLIMB, start=start, runs=F.broadcast(upper)), "climb-upper"))
-    return reduce(DataFrame.union, climbed)
+    arrived = F.col("level") == len(manifest.levels)
+    return reduce(DataFrame.union, climbed).select("id", "step", "siblings", F.when(arrived, F.col("digest")).alias("arrived_with"))
 
 
 def check_documents(docs: DataFrame, presented: dict[str, Column], max_broadcast: int = MAX_BROADCAST_RUNS) -> DataFrame:
@@ -179,7 +183,7 @@ def check_documents(docs: DataFrame, presented: dict[str, Column], max_broadcast
     steps = climb(manifest, max_broadcast)
     siblings = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("step", "siblings"))), lambda s: F.hex(s["siblings"])), "")
     arrived = steps.groupBy("id").agg(
-        F.sha2(F.lower(siblings), 256).alias("proof_sha256"), hex_text(F.max_by("digest", "step")).alias("folded_root")
+        F.sha2(F.lower(siblings), 256).alias("proof_sha256"), hex_text(F.max("arrived_with")).alias("folded_root")
     )
     subroots = lookup_table(manifest.subroots.withColumnRenamed("tree", "of_tree"))
     root = F.lit(manifest.root).cast("string")
