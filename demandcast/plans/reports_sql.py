@@ -194,11 +194,14 @@ FROM log JOIN c USING (run_date) GROUP BY run_date, c.rows
 
 FORECAST_REVISIONS = f"""
 WITH {_LOG},
+runs AS (
+  SELECT org, item_code, start_date, run_ts, max(quantity) AS quantity
+  FROM log WHERE run_ts IS NOT NULL GROUP BY ALL),
 r AS (
   SELECT org, item_code, start_date AS start_week_date, run_ts,
          lag(run_ts) OVER w AS prev_run_ts, quantity, lag(quantity) OVER w AS prev_quantity,
          row_number() OVER w AS n
-  FROM log WINDOW w AS (PARTITION BY org, item_code, start_date ORDER BY run_ts, quantity))
+  FROM runs WINDOW w AS (PARTITION BY org, item_code, start_date ORDER BY run_ts))
 SELECT org, item_code, start_week_date, run_ts, prev_run_ts, quantity, prev_quantity,
        quantity - prev_quantity AS change,
        CAST(floor((start_week_date - CAST(run_ts AS DATE)) / 7) AS INTEGER) AS lead_weeks
