@@ -64,10 +64,11 @@ class Trainer:
         self.prep = prep
         self.config = config
 
-    def fit(self, set_path: str, parallelism: int = 8, on_saved=None) -> list[str]:
-        """Stores scalers, codes and calendar, then fits the plants not yet complete.
-        Returns the plants fitted by this call."""
-        spark, config = self.spark, self.config
+    def fit(self, set_path: str, parallelism: int = 8, on_saved=None, version: str = models.FIRST_VERSION) -> list[str]:
+        """Stores scalers, codes and calendar of ``version``, then fits its plants not yet
+        complete. Returns the plants fitted by this call."""
+        spark, config, root = self.spark, self.config, set_path
+        set_path = f"{root}/{version}"
         feats_path = f"{set_path}/features"
         if not path_exists(spark, f"{set_path}/scalers/_SUCCESS"):
             write_by_org(self.prep.features, feats_path)
@@ -88,7 +89,7 @@ class Trainer:
             write_by_org(design, train_path)
         plants = self.plants(spark, set_path, train)
         return models.train_model_set(
-            spark, train_path, design.schema, set_path, plants, config, parallelism=parallelism, on_saved=on_saved
+            spark, train_path, design.schema, root, plants, config, parallelism, on_saved, version
         )
 
     @staticmethod
