@@ -28,11 +28,15 @@ def org_calendar(eligible: DataFrame, first: str = TS, last: str = TS) -> DataFr
     )
 
 
-def calendar_from_origins(eligible: DataFrame, origins: DataFrame, last: str = TS) -> DataFrame:
+def calendar_from_origins(
+    eligible: DataFrame, origins: DataFrame, last: str = TS, first: str | None = None
+) -> DataFrame:
     """A calendar whose origins are given (org, origin_ts) and whose last week is that of
-    the plant's latest eligible line counted from the given origin."""
-    latest = eligible.groupBy("org").agg(F.max(last).alias("last_date"))
-    return latest.join(origins.select("org", "origin_ts"), "org").select(
+    the plant's latest eligible line counted from the given origin. Plants without a given
+    origin are left out or, with ``first``, start at their earliest date in that column."""
+    spans = eligible.groupBy("org").agg(F.max(last).alias("last_date"), F.min(first or last).alias("_first"))
+    given = spans.join(origins.select("org", F.col("origin_ts").alias("_given")), "org", "left" if first else "inner")
+    return given.withColumn("origin_ts", F.coalesce("_given", "_first")).select(
         "org",
         "origin_ts",
         F.to_date("origin_ts").alias("min_date"),

@@ -21,10 +21,18 @@ from demandcast.sources import read_order_lines
 
 
 class Preparation:
-    def __init__(self, lines: DataFrame, config: ForecastConfig = DEFAULT, origins: DataFrame | None = None):
+    def __init__(
+        self,
+        lines: DataFrame,
+        config: ForecastConfig = DEFAULT,
+        origins: DataFrame | None = None,
+        new_plants: bool = False,
+    ):
         """``origins`` (org, origin_ts), when given, fixes each plant's week origin, as
         when forecasting with models trained earlier; otherwise origins come from the
-        eligible lines."""
+        eligible lines. With ``new_plants``, so do those of plants without a given one,
+        which are left out otherwise."""
+        self.new_plants = new_plants
         self.lines = lines
         self.config = config
         self.origins = origins
@@ -54,7 +62,7 @@ class Preparation:
         spans = self.eligibility.activity.filter("eligible")
         if self.origins is None:
             return cal.org_calendar(spans, "first_date", "last_date")
-        return cal.calendar_from_origins(spans, self.origins, "last_date")
+        return cal.calendar_from_origins(spans, self.origins, "last_date", "first_date" if self.new_plants else None)
 
     @cached_property
     def series_calendar(self) -> DataFrame:
