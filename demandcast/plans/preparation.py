@@ -217,6 +217,14 @@ def eligible_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepared(spark, tables_dir).eligible
 
 
+def eligibility_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each series was eligible, as known on each day."""
+    from demandcast.operators import eligible_periods
+
+    e = prepared(spark, tables_dir).eligibility
+    return eligible_periods.eligibility_periods(e.positive, F.to_date(e.anchor), e.config)
+
+
 def eligibility_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plant, series and lines surviving each filter."""
     from demandcast.operators.eligibility import eligibility_funnel as funnel

@@ -290,3 +290,20 @@ SELECT org, CASE WHEN length(code) < n THEN lpad(code, n::INTEGER, '0') ELSE ite
        item_code AS original_item_code
 FROM c LEFT JOIN full_codes ON regexp_full_match(code, '[0-9]+') AND digits = ltrim(code, '0')
 """
+
+# Every series on every day, and the runs of days on which it met both rules.
+ELIGIBILITY_PERIODS = f"""
+WITH {ELIGIBILITY_CTES},
+days AS (
+  SELECT org, item_code, unnest(generate_series(min(collection_date)::DATE, (SELECT anchor::DATE FROM anchor), INTERVAL 1 DAY))::DATE AS d
+  FROM positive GROUP BY org, item_code),
+met AS (
+  SELECT d.org, d.item_code, d.d
+  FROM days d JOIN positive p
+    ON p.org = d.org AND p.item_code = d.item_code AND p.collection_date BETWEEN d.d - INTERVAL 12 MONTH AND d.d
+  GROUP BY ALL
+  HAVING count(*) >= 10 AND count(*) FILTER (WHERE p.collection_date >= d.d - INTERVAL 3 MONTH) >= 1),
+runs AS (SELECT *, d - row_number() OVER (PARTITION BY org, item_code ORDER BY d)::INTEGER AS run FROM met)
+SELECT org, item_code, min(d) AS first_day, max(d) AS last_day, max(d) = (SELECT anchor::DATE FROM anchor) AS is_open
+FROM runs GROUP BY org, item_code, run
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import TS
 from demandcast.functions import clean_code, months_before
-from demandcast.operators import analysis, dedupe, quality
+from demandcast.operators import analysis, dedupe, quality, similar_items
 from demandcast.operators import forecast_log as flog
 from demandcast.plans.preparation import prepared
 from demandcast.session import new_work_dir
@@ -178,3 +178,13 @@ def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest run's forecasts with the range that past errors of their series suggest."""
     e = prepared(spark, tables_dir).eligibility
     return flog.intervals(read_forecast_log(spark, tables_dir), e.positive, e.anchor)
+
+
+def orders_vs_forecast_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each positive order line beside the forecast for its week that was known when it was placed."""
+    return flog.forecast_in_force(prepared(spark, tables_dir).eligibility.positive, read_forecast_log(spark, tables_dir))
+
+
+def similar_item_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of items whose descriptions share at least four fifths of their words."""
+    return similar_items.similar_items(read_order_lines(spark, tables_dir))

@@ -268,3 +268,36 @@ SELECT f.org, f.item_code, f.start_week_date, f.q AS forecast_qty, coalesce(n, 0
 FROM f JOIN latest ON f.run_date = latest.run
 LEFT JOIN e ON e.org IS NOT DISTINCT FROM f.org AND e.item_code IS NOT DISTINCT FROM f.item_code
 """
+
+ORDERS_VS_FORECAST_IN_FORCE = f"""
+WITH {ELIGIBILITY_CTES.strip()},
+f AS (
+  SELECT run_date, org, item_code, start_week_date, max(recommended_total_qty) AS q
+  FROM ({TYPED_FORECAST_LOG}) GROUP BY ALL),
+o AS (SELECT *, {clean("item_code")} AS code, row_number() OVER () AS n FROM positive),
+r AS (
+  SELECT o.*, f.run_date, f.start_week_date, f.q,
+         row_number() OVER (PARTITION BY n ORDER BY f.run_date DESC NULLS LAST, f.start_week_date DESC) AS latest
+  FROM o LEFT JOIN f ON f.org = o.org AND f.item_code = o.code AND f.run_date <= o.collection_date
+    AND o.collection_date >= f.start_week_date AND o.collection_date < f.start_week_date + INTERVAL 7 DAY)
+SELECT org, code AS item_code, collection_date, recommended_total_qty AS order_qty, run_no,
+       run_date AS run_ts, start_week_date, q AS forecast_qty
+FROM r WHERE latest = 1
+"""
+
+# All pairs of items; the job compares only those that share a rare word.
+SIMILAR_ITEM_DESCRIPTIONS = f"""
+WITH latest AS (
+  SELECT {clean("item_code")} AS item_code, description,
+         row_number() OVER (PARTITION BY {clean("item_code")} ORDER BY collection_date DESC, description) AS n
+  FROM order_lines WHERE item_code IS NOT NULL AND collection_date IS NOT NULL AND description IS NOT NULL),
+items AS (
+  SELECT item_code, description, list_distinct(list_transform(regexp_extract_all(description, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: upper(w))) AS words
+  FROM latest WHERE n = 1),
+pairs AS (
+  SELECT a.item_code AS item_code_a, b.item_code AS item_code_b, a.description AS description_a, b.description AS description_b,
+         len(list_intersect(a.words, b.words)) AS shared, len(a.words) + len(b.words) AS total
+  FROM items a JOIN items b ON a.item_code < b.item_code)
+SELECT item_code_a, item_code_b, description_a, description_b, shared / (total - shared) AS similarity
+FROM pairs WHERE shared > 0 AND shared * 100 >= (total - shared) * 80
+"""

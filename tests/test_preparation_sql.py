@@ -18,6 +18,7 @@ CASES = [
     ("series_order_frequency", S.SERIES_ORDER_FREQUENCY),
     ("eligible_order_lines", S.ELIGIBLE_ORDER_LINES),
     ("eligibility_funnel", S.ELIGIBILITY_FUNNEL),
+    ("eligibility_periods", S.ELIGIBILITY_PERIODS),
     ("attribute_conflicts", S.ATTRIBUTE_CONFLICTS),
     ("repair_item_attributes", S.REPAIR_ITEM_ATTRIBUTES),
     ("org_calendar", S.ORG_CALENDAR),
