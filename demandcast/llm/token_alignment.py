@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -91,6 +92,23 @@ class Aligner:
                 out.append(None)
         return out
 
+    def align_words(self, words: list[str]) -> list[tuple | None]:
+        """As ``align_whole`` for words that don't end in white space, encoded as one text."""
+        text = " ".join(words)
+        a, b = self.byte_level.encode(" " + text, add_special_tokens=False).ids, self.pieces.encode(text)
+        a_ends, b_ends = np.cumsum([len(self.a_bytes[i]) for i in a]), np.cumsum([len(self.b_bytes[i]) for i in b])
+        spelled = f" {text}".encode() == b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b))
+        if not spelled:
+            # Only words that a tokenizer spells otherwise lack tokens; halving the list finds them.
+            half = len(words) // 2
+            return self.align_words(words[:half]) + self.align_words(words[half:]) if half else [None]
+        a_last, b_last = (ends.tolist() for ends in group_ends(a_ends, b_ends))
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        to_a, to_b = (np.searchsorted(ends, word_ends, "right").tolist() for ends in (a_ends, b_ends))
+        return [
+            _describe(a[i:j], b[k:m], a_last[i:j], b_last[k:m]) for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b)
+        ]
+
     def align(self, texts: list[str]) -> list[tuple | None]:
         """As ``align_whole``, for non-empty texts, with the groups of known words looked up."""
         if len(self.words) > CACHED_WORDS:
@@ -99,14 +117,16 @@ class Aligner:
         for text in texts:
             words = text.split(" ")
             # Next to other white space a space may belong to the token before it.
-            open_ended = any(not w or w[-1].isspace() for w in words[:-1]) or not words[-1]
-            split.append([text] if open_ended else words)
+            open_ended = any(not w or w[-1].isspace() for w in words)
+            split.append([] if open_ended else words)
         fresh = list(dict.fromkeys(w for words in split for w in words if w not in self.words))
-        new = dict(zip(fresh, self.align_whole(fresh)))
+        new: dict[str, tuple | None] = {}
+        for at in range(0, len(fresh), 4096):
+            new.update(zip(part := fresh[at : at + 4096], self.align_words(part)))
         out = []
         for text, words in zip(texts, split):
             parts = [self.words[w] if w in self.words else new[w] for w in words]
-            if None in parts:
+            if not parts or None in parts:
                 out += self.align_whole([text])
             elif len(parts) == 1:
                 out.append(parts[0])
@@ -126,15 +146,24 @@ def _describe(a: list[int], b: list[int], a_last: list[int], b_last: list[int])
             to_a += 1
         while to_b < len(b) and b_last[to_b] == last:
             to_b += 1
-        of_a, of_b = a[at_a:to_a], b[at_b:to_b]
-        groups.append(f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}")
-        # All pairs of tokens are links; pairs of ids are counted, so a long group of a few ids stays small.
-        for x, n in Counter(of_a).items():
-            for y, m in Counter(of_b).items():
-                pairs.append(x << 32 | y)
-                links.append(n * m)
+        if to_a - at_a == to_b - at_b == 1:
+            x, y = a[at_a], b[at_b]
+            groups.append(f"{x}|{y}")
+            pairs.append(x << 32 | y)
+            links.append(1)
+        else:
+            of_a, of_b = a[at_a:to_a], b[at_b:to_b]
+            groups.append(f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}")
+            if len(of_a) * len(of_b) <= 64:
+                pairs += [x << 32 | y for x in of_a for y in of_b]
+                links += [1] * (len(of_a) * len(of_b))
+            else:
+                # Pairs of ids are counted here, so a long group of a few ids stays small.
+                counted = [(x << 32 | y, n * m) for x, n in Counter(of_a).items() for y, m in Counter(of_b).items()]
+                pairs += [pair for pair, _ in counted]
+                links += [n for _, n in counted]
         at_a, at_b = to_a, to_b
-    return len(a), len(b), len(groups), ";".join(groups).encode(), np.array(pairs, "<i8").tobytes(), np.array(links, "<i8").tobytes()
+    return len(a), len(b), len(groups), ";".join(groups).encode(), array("q", pairs).tobytes(), array("q", links).tobytes()
 
 
 @lru_cache(maxsize=1)
