@@ -69,9 +69,10 @@ def _arrow_type(kind) -> pa.DataType:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back, so that later steps neither
-    recompute it nor depend on the executors that made it."""
+    recompute it nor depend on the executors that made it. Texts take a quarter less room with
+    zstd than with Spark's default."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
