@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from demandcast.llm.texts import documents, map_rows, stored, tokenizer_file, utf8
 
 CACHED_WORDS = 200_000
+# Next to other white space a space may belong to the token before it.
+OPEN_ENDED = re.compile(r"(?:\A|\s) |\s\Z")
 TEXTS_AT_ONCE = 256
 # Pairs of ids whose document counts are sent to every task.
 MAX_BROADCAST_PAIRS = 500_000
@@ -115,10 +118,7 @@ class Aligner:
             self.words = {}
         split: list[list[str]] = []
         for text in texts:
-            words = text.split(" ")
-            # Next to other white space a space may belong to the token before it.
-            open_ended = any(not w or w[-1].isspace() for w in words)
-            split.append([] if open_ended else words)
+            split.append([] if OPEN_ENDED.search(text) else text.split(" "))
         fresh = list(dict.fromkeys(w for words in split for w in words if w not in self.words))
         new: dict[str, tuple | None] = {}
         for at in range(0, len(fresh), 4096):
