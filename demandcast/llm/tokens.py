@@ -4,7 +4,8 @@ A byte-level BPE splits a text before it merges bytes, and it never merges acros
 of a space that follows a visible character. So a text's ids are those of its
 space-separated pieces, one after the other. Words repeat, and most pieces are looked up
 rather than encoded again. Texts in which white space touches a space (where that rule does
-not hold) are encoded whole.
+not hold) are encoded whole, and so are those that hold the string of a special token, which
+the tokenizer takes out before it splits.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # a space
@@ -54,6 +55,9 @@ class TokenEncoder:
         split = []
         fresh: dict[str, None] = {}
         for text in texts:
+            if any(s in text for s in self.special):
+                split.append(None)
+                continue
             first, *rest = text.split(" ")
             pieces = [first, *[" " + p for p in rest]]
             split.append(pieces)
@@ -68,7 +72,7 @@ class TokenEncoder:
         for text, pieces in zip(texts, split):
             try:
                 out.append(b"".join([known[p] for p in pieces]))
-            except TypeError:
+            except TypeError:  # no pieces, or one without an entry
                 out.append(self.whole(text))
         return out
 
