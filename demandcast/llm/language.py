@@ -9,7 +9,6 @@ the verdict is marked as not accepted.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,7 +27,6 @@ LEVEL = 6
 MIN_MARGIN = 0.01
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Only letters speak for a language: A-Z in lower case, other ASCII characters as spaces.
 _LETTERS_ONLY = bytes(b if b >= 0x80 or chr(b).islower() else b + 32 if chr(b).isupper() else 0x20 for b in range(256))
 
@@ -61,7 +59,7 @@ def compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompr
 
 def classify(text: bytes, by_language: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, bool]:
     """Language, how likely it is against the others (0 to 1), and whether the margin is wide enough."""
-    if not by_language or not _LETTER.search(text.decode("utf-8", "replace")):
+    if not by_language or not any(map(str.isalpha, text.decode("utf-8", "replace"))):
         return UNKNOWN, 0.0, False
     text = b" ".join(text.translate(_LETTERS_ONLY).split())
     blocks = [text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)]
