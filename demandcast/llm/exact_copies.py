@@ -111,9 +111,11 @@ def find_copies(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One row of each text, with all its columns, also if several have the doc_id that is kept."""
+    """One row of each text, with all its columns, also if several have the doc_id that is kept.
+    Of the null and empty texts one row stays. An empty table stays empty."""
     rows = with_row_ids(docs)
-    return without_rows(rows, group_copies(rows, F.col(ROW_ID)).where("row_id != first.row_id").select("row_id"))
+    texts = rows.select(ROW_ID, "row.doc_id", "row.text")
+    return without_rows(rows, group_copies(texts, F.col(ROW_ID)).where("row_id != first.row_id").select("row_id"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

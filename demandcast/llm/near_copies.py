@@ -20,6 +20,7 @@ from demandcast.llm.texts import ROW_ID, documents, map_rows, stored, utf8, with
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEGMENTS = 3
+FEW_SEGMENTS = 2
 
 
 def segment_balls(max_distance: int, segments: int = SEGMENTS, bits: int = 64) -> list[tuple[int, int, list[int]]]:
@@ -41,6 +42,16 @@ def segment_balls(max_distance: int, segments: int = SEGMENTS, bits: int = 64) -
     return found
 
 
+def best_segments(n_fingerprints: int, max_distance: int) -> int:
+    """Fewer segments are wider: each fingerprint looks up more values, but finds fewer chance
+    matches there, whose number grows with the table. The pairs found are the same."""
+
+    def lookups_and_matches(segments: int) -> float:
+        return sum(len(masks) * (1 + n_fingerprints / 2**width) for _, width, masks in segment_balls(max_distance, segments))
+
+    return min(SEGMENTS, FEW_SEGMENTS, key=lookups_and_matches)
+
+
 def near_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS) -> DataFrame:
     """Pairs ``a`` < ``b`` of the distinct values of a long column that differ in at most
     ``max_distance`` bits. A pair may come once for each segment that finds it."""
@@ -70,7 +81,7 @@ def group_near_copies(docs: DataFrame, row_id: Column, shingle_words: int = SHIN
     prints = stored(map_rows(texts, rows, "row_id long, doc_id long, bits long, fingerprint string"), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("row_id"))
     nodes = stored(prints.groupBy("bits").agg(F.min(order).alias("smallest")), "nodes")
-    roots = connected_components(near_pairs(nodes.select("bits"), max_distance))
+    roots = connected_components(near_pairs(nodes.select("bits"), max_distance, best_segments(nodes.count(), max_distance)))
     rooted = nodes.join(roots, nodes["bits"] == roots["node"], "left").select(
         "bits", "smallest", F.coalesce("root", "bits").alias("root")
     )
@@ -91,9 +102,11 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One row of every component, with all its columns: that with the smallest doc_id, null last."""
+    """One row of every component, with all its columns: that with the smallest doc_id, null last.
+    Null and blank texts are near copies of each other. An empty table stays empty."""
     rows = with_row_ids(docs)
-    return without_rows(rows, group_near_copies(rows, F.col(ROW_ID)).where("row_id != first.row_id").select("row_id"))
+    texts = rows.select(ROW_ID, "row.doc_id", "row.text")
+    return without_rows(rows, group_near_copies(texts, F.col(ROW_ID)).where("row_id != first.row_id").select("row_id"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

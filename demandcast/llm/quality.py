@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.texts import ROW_ID, WHITE_SPACE, documents, map_rows, stored, utf8, with_row_ids, without_rows
+from demandcast.llm.texts import WHITE_SPACE, documents, map_rows, stored, utf8
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
@@ -22,6 +23,8 @@ MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 # A host is rejected when its shrunken failure rate exceeds this.
 MAX_HOST_FAILURES = 0.5
+# The prior counts for at least so many documents.
+MIN_PRIOR_DOCUMENTS = 10.0
 
 _NOT_COUNTED = WHITE_SPACE + bytes(range(0x80, 0xC0))  # white space and UTF-8 continuation bytes
 
@@ -60,14 +63,17 @@ def measure(text: bytes) -> tuple[int, int, int, int, int]:
     )
 
 
+def fails(n_words: int, n_repeated: int) -> bool:
+    return n_words < MIN_WORDS or 100 * n_repeated > MAX_REPEATED_PERCENT * n_words
+
+
 def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
     """One row per document: doc_id, host, its measures and whether it fails by itself."""
 
     def rows(inputs) -> Iterator[tuple]:
         for doc_id, name, text in inputs:
             found = measure(text)
-            n_words, repeated = found[0], found[-1]
-            yield doc_id, name, *found, n_words < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n_words
+            yield doc_id, name, *found, fails(found[0], found[-1])
 
     return map_rows(
         docs.select("doc_id", F.col(host).alias("host"), utf8()),
@@ -80,8 +86,9 @@ def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
 def host_verdicts(measures: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """One row per host: documents, failures, shrunken failure rate and whether it is rejected.
 
-    The beta prior has the mean and variance of the hosts' rates (method of moments). With a
-    single host, or hosts that all agree, the prior weighs as much as one document.
+    The beta prior has the mean and variance of the hosts' true rates (method of moments): what
+    rates of few documents scatter by chance is taken off their variance. However much hosts
+    differ, the prior weighs as much as MIN_PRIOR_DOCUMENTS.
     """
     hosts = stored(
         measures.groupBy("host").agg(
@@ -90,9 +97,10 @@ def host_verdicts(measures: DataFrame, max_failures: float = MAX_HOST_FAILURES)
         "hosts",
     )
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, variance = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
+    mean, variance, chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs"))).first()
     mean = mean or 0.0
-    weight = max(1.0, mean * (1 - mean) / variance - 1) if variance else 1.0
+    true_variance = (variance - mean * (1 - mean) * chance) / (1 - chance) if variance and chance < 1 else 0.0
+    weight = max(MIN_PRIOR_DOCUMENTS, mean * (1 - mean) / true_variance - 1) if true_variance > 0 else MIN_PRIOR_DOCUMENTS
     shrunk = (F.col("n_failed") + F.lit(mean * weight)) / (F.col("n_docs") + F.lit(weight))
     return hosts.withColumn("failure_rate", shrunk).withColumn("host_rejected", F.col("failure_rate") > max_failures)
 
@@ -114,11 +122,20 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that pass, with all their columns. Each row is judged by its own text,
-    whatever other rows have its doc_id."""
-    rows = with_row_ids(docs)
-    judged = judge_documents(rows.withColumn("doc_id", F.col(ROW_ID)), host)
-    return without_rows(rows, judged.where("not kept").select("doc_id"))
+    """The documents that pass, with all their columns, whatever their names. Each row is judged
+    by its own text, whatever other rows have its doc_id; null texts fail. An empty table stays
+    empty. Verdicts are stored beside the texts, which are never shuffled unless the rejected
+    hosts are too many to be broadcast.
+    """
+
+    @F.pandas_udf("boolean")
+    def failed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: fails(len(text.split()), repeated_words(text.split())))
+
+    judged = stored(docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), failed(utf8()).alias("base_failed")), "judged")
+    rejected = host_verdicts(judged).where("host_rejected").select(F.col("host").alias("rejected_host"))
+    good = judged.where("not base_failed")
+    return good.join(rejected, F.col("host").eqNullSafe(F.col("rejected_host")), "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

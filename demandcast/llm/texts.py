@@ -77,15 +77,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """The rows with a unique ROW_ID. They are stored with it, so that a row has the same one
-    each time it is read; a doc_id may be missing or repeated."""
-    return stored(docs.withColumn(ROW_ID, F.monotonically_increasing_id()), "numbered")
+    """Every row as the struct ``row``, with a unique ROW_ID. They are stored with it, so that a
+    row has the same one each time it is read; a doc_id may be missing or repeated. In the
+    struct, columns of any name are safe."""
+    return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias(ROW_ID)), "numbered")
 
 
 def without_rows(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
     """Rows of ``with_row_ids`` but those whose ids are in the only column of ``dropped``, as
     they were before they were numbered."""
-    return numbered.join(dropped.toDF("dropped_id"), F.col(ROW_ID) == F.col("dropped_id"), "left_anti").drop(ROW_ID)
+    return numbered.join(dropped.toDF("dropped_id"), F.col(ROW_ID) == F.col("dropped_id"), "left_anti").select("row.*")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

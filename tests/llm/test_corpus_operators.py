@@ -83,7 +83,7 @@ def test_near_copies(docs, rows, empty):
     assert simhash(shingle_hashes(b"", 4)) == 0
 
 
-@pytest.mark.parametrize("distance,segments", [(4, 3), (3, 4), (6, 3)])
+@pytest.mark.parametrize("distance,segments", [(4, 2), (4, 3), (4, 4), (3, 4), (6, 3)])
 def test_near_pairs_miss_nothing(spark, distance, segments):
     rng = random.Random(distance)
     values = {rng.getrandbits(64) for _ in range(40)}
@@ -95,6 +95,10 @@ def test_near_pairs_miss_nothing(spark, distance, segments):
     assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= distance}
 
 
+def test_wider_segments_for_many_fingerprints():
+    assert near_copies.best_segments(10**6, 4) == 3 and near_copies.best_segments(10**9, 4) == 2
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 80)] + [(200, 201), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in connected_components(links).collect()}
@@ -127,6 +131,20 @@ def test_bad_host_is_rejected_as_a_whole(spark):
     assert sorted(r.doc_id for r in found) == list(range(100, 400))
 
 
+def test_few_failures_do_not_condemn_a_small_host(spark):
+    hosts = [(f"h{i}", k < 2 and i < 30) for i in range(300) for k in range(3)] + [("big", k % 10 > 0) for k in range(1000)]
+    verdicts = quality.host_verdicts(spark.createDataFrame(hosts, "host string, base_failed boolean"))
+    assert [r.host for r in verdicts.where("host_rejected").collect()] == ["big"]
+
+
+def test_columns_of_any_name_survive(spark):
+    text = _text(random.Random(4), 90)
+    names = ["doc_id", "text", "source", "_row_id", "dropped_id", "row", "host", "base_failed", "rejected_host"]
+    table = spark.createDataFrame([(1, text, "s", 7, "a", 1, "h", "b", "r"), (2, text, "s", 8, "a", 1, "h", "b", "r")], names)
+    for operator in (exact_copies.drop_copies, near_copies.drop_near_copies):
+        assert [tuple(r) for r in operator(table).collect()] == [(1, text, "s", 7, "a", 1, "h", "b", "r")]
+
+
 def test_rows_are_kept_by_row_not_by_doc_id(spark):
     rng = random.Random(8)
     a, b, c, d = (" ".join(f"{rng.getrandbits(40):x}" for _ in range(80)) for _ in range(4))
@@ -176,7 +194,6 @@ def _ids(text):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -242,6 +259,8 @@ def test_language_accuracy_on_held_out_documents(spark, docs, empty):
     odd = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, docs).collect()}
     assert odd[60] == odd[61] == odd[62] == "und" and odd[0] == "xx"
     assert {r.lang_pred for r in language.identify_languages(docs, empty).collect()} == {"und"}
+    signs = docs.sparkSession.createDataFrame([(1, "\u00bd \u00b2 3 _"), (2, "\u00e9")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred == "und" for r in language.identify_languages(signs, docs).collect()} == {1: True, 2: False}
 
 
 def test_language_of_long_documents_only_is_learned(spark):
