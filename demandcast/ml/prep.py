@@ -12,12 +12,17 @@ from demandcast.operators.ordered import positions_within_groups
 ZERO_STD = 1e-12
 
 
-def training_rows(features: DataFrame, config: ForecastConfig = DEFAULT, train_window: int | None = None) -> DataFrame:
+def training_rows(
+    features: DataFrame, config: ForecastConfig = DEFAULT, train_window: int | None = None, calendar: DataFrame | None = None
+) -> DataFrame:
     """Observed weeks only: per plant, weeks before ``max week - horizon + 1`` (the padded
     future weeks are exactly the held-back weeks); with ``train_window`` k, only the
-    latest k of them."""
+    latest k of them. A ``calendar`` (org, last_week) spares a search for each plant's last week."""
     k = train_window if train_window is not None else config.train_window
-    bounds = features.groupBy("org").agg((F.max("week_number") - config.horizon + 1).alias("_cut"))
+    if calendar is not None:
+        bounds = calendar.select("org", (F.col("last_week") + 1).alias("_cut"))
+    else:
+        bounds = features.groupBy("org").agg((F.max("week_number") - config.horizon + 1).alias("_cut"))
     rows = features.join(lookup_table(bounds), "org").filter(F.col("week_number") < F.col("_cut"))
     if k:
         rows = rows.filter(F.col("week_number") >= F.col("_cut") - k)

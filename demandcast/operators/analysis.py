@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.config import QTY, TS
+from demandcast.operators.lookup import lookup_table
 from demandcast.operators.ordered import positions_within_groups
 
 
@@ -97,7 +98,7 @@ def year_over_year(weekly: DataFrame, calendar: DataFrame, period: int = 52) ->
     """Demand in the plant's last ``period`` observed weeks against the ``period`` before."""
     w = F.col("week_number")
     last = F.col("last_week")
-    joined = weekly.join(calendar.select("org", "last_week"), "org")
+    joined = weekly.join(lookup_table(calendar.select("org", "last_week")), "org")
     out = joined.groupBy("org", "item_code").agg(
         F.coalesce(F.sum(F.when(w.between(last - (period - 1), last), F.col(QTY))), F.lit(0.0)).alias("last_52"),
         F.coalesce(F.sum(F.when(w.between(last - (2 * period - 1), last - period), F.col(QTY))), F.lit(0.0)).alias("prior_52"),

@@ -50,10 +50,16 @@ def assign_week_numbers(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     level-2 category, and its plant's ``last_week``.
 
     ``calendar`` is a calendar by series (org, item_code), so that a plant's lines stay spread
-    over many tasks.
+    over many tasks. Lines of series that it lacks are left out.
     """
     cal = calendar.select("org", "item_code", "origin_ts", "last_week")
-    return lines.join(cal, ["org", "item_code"]).select(
+    return number_weeks(lines.join(cal, ["org", "item_code"]))
+
+
+def number_weeks(lines: DataFrame) -> DataFrame:
+    """As ``assign_week_numbers``, for lines that carry their plant's ``origin_ts`` and
+    ``last_week``; those without an origin are left out."""
+    return lines.where(F.col("origin_ts").isNotNull()).select(
         "org",
         clean_code("item_code").alias("item_code"),
         TS,

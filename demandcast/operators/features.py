@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT, QTY, ForecastConfig
 from demandcast.functions import pct_change
+from demandcast.operators.series import explode_grid
 
 FEATURE_TABLE_COLUMNS = (
     "org",
@@ -109,12 +110,27 @@ def series_window() -> Window:
     return Window.partitionBy("org", "item_code").orderBy("week_number")
 
 
-def add_features(grid: DataFrame, config: ForecastConfig = DEFAULT, fills: DataFrame | None = None) -> DataFrame:
+def fill_names(config: ForecastConfig) -> list[str]:
+    """Columns of warm-up values; only the historical definition has them."""
+    return [] if config.causal else [f"fill_{n}" for n in config.rolling_windows]
+
+
+def feature_table(series: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
+    """All features of every grid week, from one row per series (see ``weekly_series``).
+
+    Warm-up values join the series before their weeks are unfolded, so that only one row
+    per series is moved."""
+    if not config.causal:
+        series = series.join(rolling_warmup_fills(series, config), ["org", "item_code"], "left")
+    return add_features(explode_grid(series, config, fill_names(config)), config)
+
+
+def add_features(grid: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Feature table over a gap-free grid (weeks 1..W+horizon per series).
 
     The grid must carry ``org``, ``item_code``, ``week_number``, the quantity, ``uom`` and
-    ``cn_2``; in the historical definition, ``fills`` (org, item_code, fill_<n>) supplies
-    the rolling-mean warm-up values (see ``rolling_warmup_fills``).
+    ``cn_2``. In the historical definition, columns ``fill_<n>`` supply the rolling-mean
+    warm-up values (see ``rolling_warmup_fills``); without them these are 0.0.
     All window expressions share one partitioning and ordering, hence one sort.
     """
     w = series_window()
@@ -132,17 +148,12 @@ def add_features(grid: DataFrame, config: ForecastConfig = DEFAULT, fills: DataF
     live_through = F.when(never, F.lit(1)).otherwise(F.max(nonzero).over(running))
     live_before = F.coalesce(F.max(nonzero).over(before), F.lit(0))
 
-    base = grid
-    fill = None
-    if not config.causal and fills is not None:
-        base = grid.join(fills, ["org", "item_code"], "left")
-
-        def fill(n: int) -> Column:
-            return F.coalesce(F.col(f"fill_{n}"), F.lit(0.0))
+    def fill(n: int) -> Column:
+        return F.coalesce(F.col(f"fill_{n}"), F.lit(0.0)) if f"fill_{n}" in grid.columns else F.lit(0.0)
 
     week = F.col("week_number")
     cols = feature_columns(q, week, live_through, live_before, config, fill)
-    return base.select(*[F.col(c) for c in FEATURE_TABLE_COLUMNS], *cols)
+    return grid.select(*[F.col(c) for c in FEATURE_TABLE_COLUMNS], *cols)
 
 
 def rolling_warmup_fills(series: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:

@@ -66,19 +66,23 @@ class Preparation:
 
     @cached_property
     def series_calendar(self) -> DataFrame:
-        """The plant's calendar on each eligible series, with item codes as on the lines."""
+        """The plant's origin and last week on each eligible series, with item codes as on the
+        lines. Both are null at plants without a calendar, whose lines still count when
+        attributes are repaired."""
         keys = self.eligibility.activity.filter("eligible").select("org", "item_code")
-        return keys.join(self.calendar, "org")
+        return keys.join(self.calendar.select("org", "origin_ts", "last_week"), "org", "left")
 
     @cached_property
     def week_lines(self) -> DataFrame:
-        return cal.assign_week_numbers(self.repaired, self.series_calendar)
+        # One join both picks the eligible series' lines and gives them their calendar.
+        lines = self.eligibility.positive.join(self.series_calendar, ["org", "item_code"])
+        return cal.number_weeks(repair.repair_attributes(repair.with_category_levels(lines)))
 
     @cached_property
     def weekly(self) -> DataFrame:
         """Weekly demand. Repair does not touch quantities, dates or codes, so the roll-up
-        reads the eligible lines directly and skips the item-level repair."""
-        plain = self.eligible.select("org", "item_code", TS, QTY, F.lit("NA").alias("uom"), F.lit("NA").alias("cn_2"))
+        reads the lines directly and skips the item-level repair."""
+        plain = self.eligibility.positive.select("org", "item_code", TS, QTY, F.lit("NA").alias("uom"), F.lit("NA").alias("cn_2"))
         return series.weekly_demand(cal.assign_week_numbers(plain, self.series_calendar))
 
     @cached_property
@@ -90,14 +94,6 @@ class Preparation:
     def grid(self) -> DataFrame:
         return series.explode_grid(self.series, self.config)
 
-    @cached_property
-    def fills(self) -> DataFrame | None:
-        if self.config.causal:
-            return None
-        # Both the grid and the warm-up fills read the series table: store it once.
-        self.freeze()
-        return feat.rolling_warmup_fills(self.series, self.config)
-
     def freeze(self) -> "Preparation":
         """Checkpoints the plant calendar and the per-series table to the shared
         checkpoint folder, so the stages that read them several times (grid, warm-up
@@ -114,8 +110,9 @@ class Preparation:
 
     @cached_property
     def features(self) -> DataFrame:
-        fills = self.fills  # stores the series table first, so the grid reads it too
-        return feat.add_features(self.grid, self.config, fills)
+        if not self.config.causal:
+            self.freeze()  # both the grid and the warm-up values read the series table
+        return feat.feature_table(self.series, self.config)
 
 
 def prepared(spark: SparkSession, tables_dir: str, config: ForecastConfig = DEFAULT) -> Preparation:
@@ -295,9 +292,10 @@ def org_weekly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _feature_subset(spark, tables_dir, cols, config=None):
-    p = prepared(spark, tables_dir, config or DEFAULT.with_(causal=False))
-    return p.features.select("org", "item_code", "week_number", *cols)
+def _feature_subset(spark, tables_dir, cols):
+    """Historical features that need no warm-up values, and so nothing of other items."""
+    p = prepared(spark, tables_dir, DEFAULT.with_(causal=False))
+    return feat.add_features(p.grid, p.config).select("org", "item_code", "week_number", *cols)
 
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +305,8 @@ def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_mean_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing means including the current week, with the historical warm-up fill."""
-    return _feature_subset(spark, tables_dir, ["rolling_avg_2", "rolling_avg_4", "rolling_avg_8"])
+    names = ["rolling_avg_2", "rolling_avg_4", "rolling_avg_8"]
+    return demand_features(spark, tables_dir).select("org", "item_code", "week_number", *names)
 
 
 def pct_change_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,31 +27,33 @@ def prepare_demand_features(
     return read_by_org(spark, features_path, prep.features.schema)
 
 
-def _features(spark, tables_dir, config=HISTORICAL) -> DataFrame:
-    return prepared(spark, tables_dir, config).features
+def _training_rows(prep: Preparation, train_window: int | None = None) -> DataFrame:
+    features = prep.features  # comes first, as it stores the calendar
+    return mlprep.training_rows(features, prep.config, train_window, prep.calendar)
 
 
 def training_rows(spark: SparkSession, tables_dir: str, train_window: int | None = None) -> DataFrame:
     """Feature rows of the observed weeks, the rows each plant's model trains on."""
-    return mlprep.training_rows(_features(spark, tables_dir), HISTORICAL, train_window)
+    return _training_rows(prepared(spark, tables_dir, HISTORICAL), train_window)
 
 
 def feature_scaler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plant and numeric feature: mean, population standard deviation and scale."""
-    train = mlprep.training_rows(_features(spark, tables_dir), HISTORICAL)
+    train = _training_rows(prepared(spark, tables_dir, HISTORICAL))
     return mlprep.scaler_stats_long(mlprep.scaler_stats_wide(train))
 
 
 def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature rows standardised with each plant's training statistics."""
-    feats = _features(spark, tables_dir)
-    wide = mlprep.scaler_stats_wide(mlprep.training_rows(feats, HISTORICAL))
-    return mlprep.apply_scaler(feats, wide)
+    """Feature rows standardised with each plant's training statistics. Both are unfolded from
+    the stored series, which takes less time than storing the much longer feature rows."""
+    prep = prepared(spark, tables_dir, HISTORICAL)
+    wide = mlprep.scaler_stats_wide(_training_rows(prep))
+    return mlprep.apply_scaler(prep.features, wide)
 
 
 def category_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plant, integer codes of unit, item, level-2 category and live flag."""
-    return mlprep.category_codes(mlprep.training_rows(_features(spark, tables_dir), HISTORICAL))
+    return mlprep.category_codes(_training_rows(prepared(spark, tables_dir, HISTORICAL)))
 
 
 class Trainer:

@@ -109,9 +109,7 @@ def _series(spark, values, org="P1", uom="EA", cn2="K"):
 
 
 def _features(spark, config):
-    s = _series(spark, {"A": A, "B": B})
-    fills = None if config.causal else feat.rolling_warmup_fills(s, config)
-    return feat.add_features(series.explode_grid(s, config), config, fills)
+    return feat.feature_table(_series(spark, {"A": A, "B": B}), config)
 
 
 def _column(rows, item, name):
@@ -132,12 +130,25 @@ def test_historical_features(spark):
             assert math.isclose(r[QTY], 2 * r["rolling_avg_2"] - r["lag_1"], abs_tol=1e-9)
 
 
+def test_lags_need_nothing_stored(spark, tiny, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    from demandcast.plans import preparation
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("stored")
+
+    monkeypatch.setattr(DataFrame, "checkpoint", refuse)
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", refuse)
+    assert preparation.lag_features(spark, tiny).columns[3:] == [QTY, "lag_1", "lag_2", "lag_4", "lag_8"]
+
+
 def test_causal_features_never_read_the_current_week(spark):
     base = _features(spark, DEFAULT).collect()
     changed = list(A)
     changed[4] = 99.0
     s = _series(spark, {"A": changed, "B": B})
-    other = feat.add_features(series.explode_grid(s, DEFAULT), DEFAULT).collect()
+    other = feat.feature_table(s, DEFAULT).collect()
     names = feat.feature_names(DEFAULT)
     for r, o in zip(sorted(base, key=lambda r: (r["item_code"], r["week_number"])), sorted(other, key=lambda r: (r["item_code"], r["week_number"]))):
         if r["week_number"] <= 5:
