@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.texts import ROW_ID, WHITE_SPACE, documents, map_rows, stored, utf8, with_row_ids, without_rows
+from demandcast.llm.texts import ROW_ID, WHITE_SPACE, documents, map_rows, stored, type_of, utf8, with_row_ids, without_rows
 
 MEAN_CHUNK_BITS = 11
 MIN_CHUNK, MAX_CHUNK = 512, 16384
@@ -86,7 +86,7 @@ def group_copies(docs: DataFrame, row_id: Column, digest_bytes: int = DIGEST_BYT
         map_rows(
             docs.select(row_id.alias("row_id"), "doc_id", length, utf8()),
             rows,
-            "row_id long, doc_id long, length long, recipe binary, text_sha256 string",
+            f"row_id {type_of(docs, row_id)}, doc_id long, length long, recipe binary, text_sha256 string",
         ),
         "recipes",
     )
@@ -110,10 +110,11 @@ def find_copies(docs: DataFrame, digest_bytes: int = DIGEST_BYTES) -> DataFrame:
     )
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
+def drop_copies(docs: DataFrame, in_files: bool = False) -> DataFrame:
     """One row of each text, with all its columns, also if several have the doc_id that is kept.
-    Of the null and empty texts one row stays. An empty table stays empty."""
-    rows = with_row_ids(docs)
+    Of the null and empty texts one row stays. An empty table stays empty. Set ``in_files`` if
+    ``docs`` are Parquet files just as they were read, which saves a copy of them."""
+    rows = with_row_ids(docs, in_files)
     texts = rows.select(ROW_ID, "row.doc_id", "row.text")
     return without_rows(rows, group_copies(texts, F.col(ROW_ID)).where("row_id != first.row_id").select("row_id"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components
 from demandcast.llm.fingerprints import shingle_hashes, simhash
-from demandcast.llm.texts import ROW_ID, documents, map_rows, stored, utf8, with_row_ids, without_rows
+from demandcast.llm.texts import ROW_ID, documents, map_rows, stored, type_of, utf8, with_row_ids, without_rows
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -78,7 +78,7 @@ def group_near_copies(docs: DataFrame, row_id: Column, shingle_words: int = SHIN
             yield row, doc_id, value - (1 << 64) if value >> 63 else value, f"{value:016x}"
 
     texts = docs.select(row_id.alias("row_id"), "doc_id", utf8())
-    prints = stored(map_rows(texts, rows, "row_id long, doc_id long, bits long, fingerprint string"), "fingerprints")
+    prints = stored(map_rows(texts, rows, f"row_id {type_of(docs, row_id)}, doc_id long, bits long, fingerprint string"), "fingerprints")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("row_id"))
     nodes = stored(prints.groupBy("bits").agg(F.min(order).alias("smallest")), "nodes")
     roots = connected_components(near_pairs(nodes.select("bits"), max_distance, best_segments(nodes.count(), max_distance)))
@@ -101,10 +101,11 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, in_files: bool = False) -> DataFrame:
     """One row of every component, with all its columns: that with the smallest doc_id, null last.
-    Null and blank texts are near copies of each other. An empty table stays empty."""
-    rows = with_row_ids(docs)
+    Null and blank texts are near copies of each other. An empty table stays empty. Set
+    ``in_files`` if ``docs`` are Parquet files just as they were read, which saves a copy of them."""
+    rows = with_row_ids(docs, in_files)
     texts = rows.select(ROW_ID, "row.doc_id", "row.text")
     return without_rows(rows, group_near_copies(texts, F.col(ROW_ID)).where("row_id != first.row_id").select("row_id"))
 

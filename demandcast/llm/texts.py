@@ -76,11 +76,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_ids(docs: DataFrame) -> DataFrame:
-    """Every row as the struct ``row``, with a unique ROW_ID. They are stored with it, so that a
-    row has the same one each time it is read; a doc_id may be missing or repeated. In the
-    struct, columns of any name are safe."""
-    return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias(ROW_ID)), "numbered")
+def with_row_ids(docs: DataFrame, in_files: bool = False) -> DataFrame:
+    """Every row as the struct ``row``, with a unique ROW_ID that it has each time it is read; a
+    doc_id may be missing or repeated. In the struct, columns of any name are safe.
+
+    With ``in_files``, ``docs`` must be Parquet files just as they were read: their rows are
+    known by file and place. Other rows are stored with a number first.
+    """
+    row = F.struct("*").alias("row")
+    if in_files:
+        place = docs.metadataColumn("_metadata")
+        return docs.select(row, F.concat_ws(":", place["file_path"], place["row_index"]).alias(ROW_ID))
+    return stored(docs.select(row, F.monotonically_increasing_id().alias(ROW_ID)), "numbered")
+
+
+def type_of(df: DataFrame, column: Column) -> str:
+    return df.select(column).schema[0].dataType.simpleString()
 
 
 def without_rows(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
