@@ -25,12 +25,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    return drop_copies(docs)
+    return drop_copies(docs, in_files=True)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, in_files=True)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
