@@ -12,7 +12,7 @@ from demandcast.operators import analysis, dedupe, quality, similar_items
 from demandcast.operators import forecast_log as flog
 from demandcast.plans.preparation import prepared
 from demandcast.session import new_work_dir
-from demandcast.sources import read_forecast_log, read_order_lines
+from demandcast.sources import read_forecast_log, read_order_lines, read_table
 
 
 def weekly_demand_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,6 +180,13 @@ def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flog.intervals(read_forecast_log(spark, tables_dir), e.positive, e.anchor)
 
 
+def compare_configurations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which model settings forecast better at each plant, by the runs that tried both on the same weeks."""
+    e = prepared(spark, tables_dir).eligibility
+    settings = read_table(spark, tables_dir, "forecast_settings")
+    return flog.compare_configurations(read_forecast_log(spark, tables_dir), settings, e.positive, e.anchor)
+
+
 def orders_vs_forecast_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each positive order line beside the forecast for its week that was known when it was placed."""
     return flog.forecast_in_force(prepared(spark, tables_dir).eligibility.positive, read_forecast_log(spark, tables_dir))

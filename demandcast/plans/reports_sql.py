@@ -269,6 +269,35 @@ FROM f JOIN latest ON f.run_date = latest.run
 LEFT JOIN e ON e.org IS NOT DISTINCT FROM f.org AND e.item_code IS NOT DISTINCT FROM f.item_code
 """
 
+COMPARE_CONFIGURATIONS = f"""
+WITH {ELIGIBILITY_CTES.strip()},
+used AS (
+  SELECT DISTINCT org, try_strptime(run_date, '%Y-%m-%d %H:%M:%S') AS run_date, configuration
+  FROM forecast_settings WHERE configuration IS NOT NULL),
+f AS (SELECT run_date, org, item_code, start_week_date, max(recommended_total_qty) AS q FROM ({TYPED_FORECAST_LOG}) GROUP BY ALL),
+scored AS (
+  SELECT f.run_date, f.org, f.item_code, f.start_week_date,
+         abs(any_value(f.q) - coalesce(sum(p.recommended_total_qty), 0.0)) AS error
+  FROM f CROSS JOIN anchor a LEFT JOIN positive p
+    ON p.org = f.org AND {clean('p.item_code')} = f.item_code
+   AND p.collection_date >= f.start_week_date AND p.collection_date < f.start_week_date + INTERVAL 7 DAY
+  WHERE f.start_week_date + INTERVAL 7 DAY <= a.anchor
+  GROUP BY ALL),
+tried AS (
+  SELECT s.*, u.configuration, CAST(s.run_date AS DATE) AS day,
+         row_number() OVER (PARTITION BY s.org, item_code, start_week_date, CAST(s.run_date AS DATE), configuration
+                            ORDER BY s.run_date DESC) AS n
+  FROM scored s JOIN used u USING (org, run_date))
+SELECT a.org, a.configuration AS configuration_a, b.configuration AS configuration_b, count(*) AS forecasts,
+       avg(a.error) AS mae_a, avg(b.error) AS mae_b,
+       count(*) FILTER (WHERE a.error < b.error) AS a_better, count(*) FILTER (WHERE b.error < a.error) AS b_better
+FROM tried a JOIN tried b
+  ON a.org = b.org AND a.item_code = b.item_code AND a.start_week_date = b.start_week_date AND a.day = b.day
+ AND a.configuration < b.configuration
+WHERE a.n = 1 AND b.n = 1
+GROUP BY ALL
+"""
+
 ORDERS_VS_FORECAST_IN_FORCE = f"""
 WITH {ELIGIBILITY_CTES.strip()},
 f AS (

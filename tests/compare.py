@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("order_lines", "landing_files", "forecast_log")
+TABLES = ("order_lines", "landing_files", "forecast_log", "forecast_settings")
 
 
 def duck(tables_dir: str, sql: str):

@@ -28,6 +28,7 @@ CASES = [
     ("upsert_current_forecasts", S.UPSERT_CURRENT_FORECASTS),
     ("forecast_accuracy_vs_actuals", S.FORECAST_ACCURACY_VS_ACTUALS),
     ("forecast_intervals", S.FORECAST_INTERVALS),
+    ("compare_configurations", S.COMPARE_CONFIGURATIONS),
     ("typed_forecast_log", S.TYPED_FORECAST_LOG),
     ("orders_vs_forecast_in_force", S.ORDERS_VS_FORECAST_IN_FORCE),
     ("similar_item_descriptions", S.SIMILAR_ITEM_DESCRIPTIONS),
