@@ -6,6 +6,7 @@ from demandcast.config import HISTORICAL
 from demandcast.ml import prep
 from demandcast.ml.models import current_set_path, default_root, point_current
 from demandcast.operators.lookup import lookup_table
+from demandcast.plans.reports import orders_vs_forecast_in_force
 
 
 def test_dominant_plant_is_scaled_in_several_tasks(spark):
@@ -30,6 +31,12 @@ def test_long_lookup_table_is_not_broadcast(spark):
     assert "hint" in lookup_table(rows, 100)._jdf.queryExecution().logical().toString().lower()
 
 
+def test_forecasts_in_force_are_not_sent_to_every_machine(spark, tiny):
+    # The log's files are small, but its forecasts are spread over days and grow with the series.
+    plan = orders_vs_forecast_in_force(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+
+
 def test_current_models_are_found_by_later_sessions(spark, tmp_path):
     context = spark.sparkContext
     before = context.getCheckpointDir().rpartition("/")[0]
