@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.personal_spans import KINDS, base_spans, candidates, describe, standing
 from demandcast.llm.texts import documents, map_rows, stored, utf8
+from demandcast.operators.ordered import positions_within_groups
 
-# Rows that the trees and thresholds are fitted to; three quarters of them are for the trees.
-SAMPLE = 20_000
 MIN_PRECISION = 0.98
 MIN_CALIBRATION_ROWS = 20
 TREES, DEPTH, SEED = 10, 4, 7
@@ -50,23 +49,29 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def fit_trees(proposed: DataFrame) -> tuple[GBTClassificationModel | None, dict[int, float]]:
-    """Boosted trees and the threshold of each kind, from a bounded sample of candidates."""
+    """Boosted trees and the threshold of each kind, from all candidates: three quarters are for
+    the trees, the others for the thresholds."""
     order = F.xxhash64("doc_id", "start", "stop", "kind")
-    sample = stored(
-        proposed.select("kind", array_to_vector("features").alias("features"), F.col("standard").cast("double").alias("label"), order.alias("order"))
-        .orderBy("order")
-        .limit(SAMPLE),
-        "candidate-sample",
+    rows = proposed.select(
+        "kind", array_to_vector("features").alias("features"), F.col("standard").cast("double").alias("label"), order.alias("order")
     )
-    for_trees = F.pmod("order", F.lit(4)) > 0
-    classes = sample.where(for_trees).agg(F.min("label"), F.max("label")).first()
+    # Dealt and sorted by their hash, the rows give the same trees in every run.
+    for_trees = rows.where(F.pmod("order", F.lit(4)) > 0).repartition("order").sortWithinPartitions("order")
+    classes = for_trees.agg(F.min("label"), F.max("label")).first()
     if tuple(classes) != (0.0, 1.0):
         return None, {}
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=SEED).fit(sample.where(for_trees))
-    held: dict[int, list[tuple[float, float]]] = {}
-    for r in model.transform(sample.where(~for_trees)).select("kind", "label", vector_to_array("probability")[1].alias("p")).collect():
-        held.setdefault(r.kind, []).append((r.p, r.label))
-    return model, {kind: t for kind, rows in held.items() if (t := lowest_threshold(rows)) is not None}
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=SEED).fit(for_trees)
+    held = model.transform(rows.where(F.pmod("order", F.lit(4)) == 0)).select("kind", "label", vector_to_array("probability")[1].alias("p"))
+    return model, {r.kind: r.threshold for r in lowest_thresholds(held).collect()}
+
+
+def lowest_thresholds(held: DataFrame, precision: float = MIN_PRECISION, least: int = MIN_CALIBRATION_ROWS) -> DataFrame:
+    """``lowest_threshold`` of each kind that has one, for any number of rows (kind, label, p).
+    Equal probabilities are counted together, then summed up from the highest down."""
+    steps = held.groupBy("kind", "p").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
+    summed = positions_within_groups(steps, ["kind"], [F.col("p").desc()], sum_cols=["n", "right"])
+    n, right = F.col("n_before") + F.col("n"), F.col("right_before") + F.col("right")
+    return summed.where((n >= least) & (right >= precision * n)).groupBy("kind").agg(F.min("p").alias("threshold"))
 
 
 def lowest_threshold(rows: list[tuple[float, float]], precision: float = MIN_PRECISION, least: int = MIN_CALIBRATION_ROWS) -> float | None:

@@ -333,3 +333,25 @@ def test_thresholds_need_precision():
     rows = [(0.9 - i / 1000, 1.0) for i in range(50)] + [(0.5, 0.0)] * 50
     assert redaction.lowest_threshold(rows) == pytest.approx(0.851)
     assert redaction.lowest_threshold([(0.9, 0.0)] * 50) is None
+
+
+def test_thresholds_count_every_row(spark):
+    rng = random.Random(8)
+    held = [(k, float(rng.random() < p ** (k / 9)), p) for k in range(3) for p in (rng.randrange(1, 400) / 400 for _ in range(3000))]
+    held += [(3, 0.0, 0.9)] * 50
+    found = {r.kind: r.threshold for r in redaction.lowest_thresholds(spark.createDataFrame(held, "kind int, label double, p double")).collect()}
+    expected = {k: redaction.lowest_threshold([(p, label) for kind, label, p in held if kind == k]) for k in range(4)}
+    assert found == {k: t for k, t in expected.items() if t is not None} and 0 in found and 3 not in found
+
+
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    # Made-up candidates, more than 20,000.
+    rows = spark.range(24_000).selectExpr(
+        "id doc_id", "0L start", "9L stop", "3 kind", "id % 3 = 0 standard", "array(double(id % 3), double(id % 7)) features"
+    )
+    learnt = []
+    fit = redaction.GBTClassifier.fit
+    monkeypatch.setattr(redaction.GBTClassifier, "fit", lambda self, table: learnt.append(table.count()) or fit(self, table))
+    _, thresholds = redaction.fit_trees(rows)
+    assert learnt == [rows.where("pmod(xxhash64(doc_id, start, stop, kind), 4) > 0").count()] and learnt[0] > 17_000
+    assert thresholds[3] > 0.5
