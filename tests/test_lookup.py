@@ -5,8 +5,8 @@ import re
 from demandcast.config import HISTORICAL
 from demandcast.ml import prep
 from demandcast.ml.models import current_set_path, default_root, point_current
+from demandcast.operators.forecast_log import LOG_COLUMNS, forecast_in_force
 from demandcast.operators.lookup import lookup_table
-from demandcast.plans.reports import orders_vs_forecast_in_force
 
 
 def test_dominant_plant_is_scaled_in_several_tasks(spark):
@@ -31,10 +31,17 @@ def test_long_lookup_table_is_not_broadcast(spark):
     assert "hint" in lookup_table(rows, 100)._jdf.queryExecution().logical().toString().lower()
 
 
-def test_forecasts_in_force_are_not_sent_to_every_machine(spark, tiny):
+def test_forecasts_in_force_are_not_sent_to_every_machine(spark, tmp_path):
     # The log's files are small, but its forecasts are spread over days and grow with the series.
-    plan = orders_vs_forecast_in_force(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    log = [("2024-01-01 06:00:00", "P", "A", "1", "2024-01-01", "5.0"), ("2024-01-03 06:00:00", "P", "A", "1", "2024-01-01", "7.0")]
+    spark.createDataFrame(log, ", ".join(f"{c} string" for c in LOG_COLUMNS)).write.parquet(f"{tmp_path}/log")
+    orders = spark.sql(
+        "select 'P' org, ' a' item_code, timestamp_ntz'2024-01-02 09:00:00' collection_date, 2d recommended_total_qty, 'R1' run_no"
+    )
+    found = forecast_in_force(orders, spark.read.parquet(f"{tmp_path}/log"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert [r.forecast_qty for r in found.collect()] == [5.0]
 
 
 def test_current_models_are_found_by_later_sessions(spark, tmp_path):
