@@ -1,6 +1,7 @@
 """Rows of a large plant stay spread over tasks when per-plant values join them."""
 
 import re
+from datetime import datetime
 
 from demandcast.config import HISTORICAL
 from demandcast.ml import prep
@@ -35,8 +36,9 @@ def test_forecasts_in_force_are_not_sent_to_every_machine(spark, tmp_path):
     # The log's files are small, but its forecasts are spread over days and grow with the series.
     log = [("2024-01-01 06:00:00", "P", "A", "1", "2024-01-01", "5.0"), ("2024-01-03 06:00:00", "P", "A", "1", "2024-01-01", "7.0")]
     spark.createDataFrame(log, ", ".join(f"{c} string" for c in LOG_COLUMNS)).write.parquet(f"{tmp_path}/log")
-    orders = spark.sql(
-        "select 'P' org, ' a' item_code, timestamp_ntz'2024-01-02 09:00:00' collection_date, 2d recommended_total_qty, 'R1' run_no"
+    orders = spark.createDataFrame(
+        [("P", " a", datetime(2024, 1, 2, 9), 2.0, "R1")],
+        "org string, item_code string, collection_date timestamp_ntz, recommended_total_qty double, run_no string",
     )
     found = forecast_in_force(orders, spark.read.parquet(f"{tmp_path}/log"))
     plan = found._jdf.queryExecution().executedPlan().toString()
