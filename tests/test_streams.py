@@ -54,3 +54,13 @@ def test_lines_come_once_and_days_close_once(spark, tmp_path):
     assert totals == [(1, 5.0, 1), (2, 7.0, 1), (9, 1.0, 0)]
     activity = {r["item_code"]: (r["lines"], r["last_arrival"]) for r in streams.series_activity().collect()}
     assert activity["A"] == (2, at(2024, 1, 9)) and activity["B"] == (2, at(2024, 1, 30))
+
+
+def test_state_is_kept_on_disk(spark, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    _load(spark, str(tmp_path / "source"), _line("A", 1, 5.0, dt.datetime(2024, 1, 2), "f1"))
+    streams = OrderLineStreams(spark, str(tmp_path / "source"), str(tmp_path / "state"))
+    streams.run_first_arrivals()
+    progress = (tmp_path / "state" / "_ckpt" / "first" / "offsets" / "0").read_text()
+    assert "RocksDBStateStoreProvider" in progress and spark.conf.get(setting) == before
