@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from demandcast.streaming import OrderLineStreams
+from demandcast.config import DATA_COLUMNS
+from demandcast.sources.landing import PREFIX
+from demandcast.streaming import LandingStream, OrderLineStreams
 from demandcast.streaming.order_lines import ORDER_LINE_SCHEMA
 
 
@@ -64,3 +66,16 @@ def test_state_is_kept_on_disk(spark, tmp_path):
     streams.run_first_arrivals()
     progress = (tmp_path / "state" / "_ckpt" / "first" / "offsets" / "0").read_text()
     assert "RocksDBStateStoreProvider" in progress and spark.conf.get(setting) == before
+
+
+def test_extracts_that_wait_are_loaded_together(spark, tmp_path):
+    header = ",".join(DATA_COLUMNS)
+    folder = tmp_path / "landing" / PREFIX
+    folder.mkdir(parents=True)
+    for n in range(5):  # made-up extracts of one line each
+        (folder / f"ord_extract_{n}.csv").write_text(f"{header}\nP1,A{n},2024-01-02 09:00:00,1.0,a.b.c.d,made up,EA,1,1\n")
+    stream = LandingStream(spark, f"file:{tmp_path}/landing", str(tmp_path / "state"))
+    stream.run()
+    stream.run()
+    assert sorted(r["item_code"] for r in stream.lines().collect()) == [f"A{n}" for n in range(5)]
+    assert len(list((tmp_path / "state" / "lines").glob("batch=*"))) == 1
