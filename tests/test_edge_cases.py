@@ -17,6 +17,8 @@ from demandcast.operators import features as feat
 from demandcast.operators import repair, series
 from demandcast.operators.eligibility import Eligibility
 from demandcast.operators.ordered import positions_within_groups
+from demandcast.plans.preparation import Preparation
+from demandcast.sources import read_order_lines
 
 LINE_SCHEMA = (
     "org string, item_code string, collection_date timestamp_ntz, recommended_total_qty double, "
@@ -240,3 +242,11 @@ def F_desc(name):
     from pyspark.sql import functions as F
 
     return F.col(name).desc()
+
+
+def test_repeats_are_removed_once_for_jobs_that_read_the_lines_often(spark, tiny):
+    prep = Preparation(read_order_lines(spark, tiny))
+    expected = sorted(map(tuple, prep.eligible.select("org", "item_code", "run_no").collect()))
+    prep.freeze()
+    assert all("/positive-lines-" in f for f in prep.eligibility.positive.inputFiles())
+    assert sorted(map(tuple, prep.eligible.select("org", "item_code", "run_no").collect())) == expected
