@@ -17,6 +17,8 @@ from itertools import islice
 import numpy as np
 
 CACHED_PIECES = 1 << 20
+# Pieces encoded as one text; the tokenizer takes longer for each if these are many more.
+PIECES_AT_ONCE = 128
 GROUP = 256
 
 
@@ -31,48 +33,49 @@ class TokenEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # a space
-        # A piece that ends in white space can't be joined with a next one; it has no entry.
+        # Ids of pieces by what follows their space, and of the pieces that texts start with. One
+        # that ends in white space can't be joined with a next one; it has no ids.
         self.known: dict[str, bytes | None] = {}
+        self.known_first: dict[str, bytes | None] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces of the form space, visible characters. Joined they are a text in which
+        """Encode pieces of visible characters, each after a space. Joined they are a text in which
         every piece starts at a token that starts with a space, and no other token does."""
-        for at in range(0, len(pieces), 4096):
-            part = pieces[at : at + 4096]
-            (found,) = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            part = pieces[at : at + PIECES_AT_ONCE]
+            (found,) = self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             starts = (np.flatnonzero(self.opens[ids]) * 4).tolist()
             data = ids.tobytes()
             self.known.update(zip(part, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        known = self.known
+        if len(self.known) + len(self.known_first) > CACHED_PIECES:
+            self.known, self.known_first = {}, {}
+        known, known_first = self.known, self.known_first
         split = []
-        fresh: dict[str, None] = {}
+        fresh: set[str] = set()
         for text in texts:
             if any(s in text for s in self.special):
                 split.append(None)
                 continue
             first, *rest = text.split(" ")
-            pieces = [first, *[" " + p for p in rest]]
-            split.append(pieces)
-            fresh.update(dict.fromkeys(p for p in pieces if p not in known))
-        open_ended = {p for p in fresh if p[-1:].isspace()}
-        self._learn([p for p in fresh if p[:1] == " " and p not in open_ended])
-        for first in {p for p in fresh if p[:1] != " " and p not in open_ended}:
-            known[first] = self.whole(first)
+            split.append((first, rest))
+            fresh |= set(rest).difference(known)
+            if first not in known_first:
+                known_first[first] = None if first[-1:].isspace() else self.whole(first)
+        open_ended = {p for p in fresh if not p or p[-1].isspace()}
         known.update(dict.fromkeys(open_ended))
-        known[""] = b""
+        self._learn(list(fresh - open_ended))
         out = []
         for text, pieces in zip(texts, split):
             try:
-                out.append(b"".join([known[p] for p in pieces]))
-            except TypeError:  # no pieces, or one without an entry
+                first, rest = pieces
+                out.append(b"".join([known_first[first], *map(known.__getitem__, rest)]))
+            except TypeError:  # no pieces, or one without ids
                 out.append(self.whole(text))
         return out
 

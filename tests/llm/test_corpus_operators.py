@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from demandcast.llm import exact_copies, language, mixing, near_copies, packing, personal_spans, quality, redaction, scoring, token_files
+from demandcast.llm import exact_copies, language, mixing, near_copies, packing, personal_spans, quality, redaction, scoring, token_files, tokens
 from demandcast.llm.components import connected_components
 from demandcast.llm.fingerprints import shingle_hashes, simhash
 from demandcast.llm.perfect_hash import PerfectHash
@@ -220,6 +220,14 @@ def test_packing_round_trip(docs, rows, empty):
     assert packing.pack_documents(empty, tokenizer_file()).count() == 0
 
 
+def test_texts_are_encoded_as_by_the_tokenizer():
+    texts = ["", " ", "a", " a", "a ", "a  b", "a\n b", "a \n b c", "\n a b", "é  b", "x\u3000y z", "don't stop 12 3!", "a b\t", "a <|endoftext|> b"]
+    texts += [" ".join(f"w{i}" for i in range(at, at + 300)) for at in (0, 100)]
+    encoder = tokens.TokenEncoder(tokenizer_file())
+    for _ in range(2):  # the second time from what it has learned
+        assert encoder.encode(texts) == [_bytes(_ids(t)) for t in texts]
+
+
 def test_packing_balances_cost():
     lengths = [random.Random(9).randrange(1, 900) for _ in range(900)]
     cost = Counter()
